@@ -134,32 +134,32 @@ def _pair_aggs(a: str, b: str, i: int) -> list:
 def _pair_r(i: int):
     # try_divide gives NULL for a constant side (zero deviation) instead of failing under ANSI.
     r = F.try_divide(F.col(f"c{i}"), F.col(f"sa{i}") * F.col(f"sb{i}"))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # least/greatest skip NULL, so clamp rounding overshoot only where r exists.
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
-def pairwise_correlation(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+def pairwise_correlation(df: DataFrame, pairs: list[tuple[str, str]], mirror: bool = False) -> DataFrame:
     """Pearson r for each (a, b) pair over the rows where both are neither NULL nor NaN.
 
     r is NULL with fewer than two such rows or when either side is constant over
     them. A pair (a, a) gives exactly 1 for a non-constant column. All pairs come
-    out of one aggregation pass.
+    out of one aggregation pass; ``mirror`` also emits (b, a) for each a != b from
+    the same pass.
     """
     aggs = []
-    fields = []
     for i, (a, b) in enumerate(pairs):
         aggs += _pair_aggs(a, b, i)
-        fields.append((a, [("col_b", f"b{i}"), ("n", f"n{i}"), ("r", f"r{i}")]))
     one = df.agg(*aggs)
-    exprs = []
+    structs = []
     for i, (a, b) in enumerate(pairs):
         r = _pair_r(i)
         if a == b:
             r = F.when((F.col(f"n{i}") >= 2) & (F.col(f"sa{i}") > 0), F.lit(1.0))
-        exprs += [F.lit(b).alias(f"b{i}"), F.col(f"n{i}"), r.alias(f"r{i}")]
-    out = _rows_from_single(one.select(*exprs), fields)
-    return out.select(
-        F.col("column_name").alias("col_a"), "col_b", F.col("n").cast("long"), F.col("r").cast("double")
-    )
+        orders = [(a, b), (b, a)] if (mirror and a != b) else [(a, b)]
+        for x, y in orders:
+            structs.append(F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"),
+                                    F.col(f"n{i}").cast("long").alias("n"), r.cast("double").alias("r")))
+    return one.select(F.inline(F.array(*structs)))
 
 
 def target_correlation(df: DataFrame, target: str, cols: list[str]) -> DataFrame:
@@ -169,13 +169,9 @@ def target_correlation(df: DataFrame, target: str, cols: list[str]) -> DataFrame
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """All ordered pairs, one row per cell. Each unordered pair is computed once and mirrored."""
+    """All ordered pairs, one row per cell, from one pass: each unordered pair is computed once and mirrored."""
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    half = pairwise_correlation(df, pairs)
-    mirrored = half.where(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "r"
-    )
-    return half.unionByName(mirrored)
+    return pairwise_correlation(df, pairs, mirror=True)
 
 
 def rank_correlations(corr: DataFrame) -> DataFrame:

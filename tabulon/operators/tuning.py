@@ -127,6 +127,8 @@ def cross_validate(
     maps = param_grid(estimator, candidates)
     metrics = [[None] * k for _ in candidates]
     for f in range(k):
+        # The fold parts are filters of the cached input; caching them again keeps
+        # every fit of this fold from re-filtering.
         train = data.where(F.col(fold_col) != f).persist(StorageLevel.MEMORY_AND_DISK)
         test = data.where(F.col(fold_col) == f).persist(StorageLevel.MEMORY_AND_DISK)
         if train.isEmpty():
