@@ -30,20 +30,16 @@ def _rows_from_single(agg_row_df: DataFrame, fields: list[tuple[str, list[tuple[
 def table_shape(df: DataFrame, by: str | None = None) -> DataFrame:
     """Row count per value of ``by`` plus an overall row (``by`` NULL), and the column count.
 
-    Groups are counted once; the overall row is the sum of the group counts, so
-    the data is read a single time.
+    A rollup computes the groups and the total in one scan.
     """
     ncols = len(df.columns)
     if by is None:
         return df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.col("rows").cast("long"), F.lit(ncols).alias("columns")
         )
-    per = df.groupBy(by).agg(F.count(F.lit(1)).alias("rows"))
-    overall = per.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).select(
-        F.lit(None).cast(df.schema[by].dataType).alias(by), "rows"
-    )
-    return per.unionByName(overall).select(
-        F.col(by), F.col("rows").cast("long"), F.lit(ncols).alias("columns")
+    out = df.rollup(by).agg(F.count(F.lit(1)).alias("rows"), F.grouping(by).alias("_total"))
+    return out.select(
+        F.when(F.col("_total") == 0, F.col(by)).alias(by), F.col("rows").cast("long"), F.lit(ncols).alias("columns")
     )
 
 

@@ -187,15 +187,15 @@ def claims_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claims_zero_baseline_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Error of always predicting zero, per calendar year and overall (from the yearly sums)."""
+    """Error of always predicting zero, per calendar year and overall."""
     a = F.col(CLAIMS_TARGET)
-    per = cleaned(spark, data_dir).groupBy("Calendar_Year").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(a * a).alias("sq"), F.sum(F.abs(a)).alias("ab"))
-    overall = per.agg(F.sum("rows").alias("rows"), F.sum("sq").alias("sq"), F.sum("ab").alias("ab")).select(
-        F.lit(None).cast("string").alias("Calendar_Year"), "rows", "sq", "ab")
-    both = per.unionByName(overall).where(F.col("rows") > 0)
-    return both.select(F.col("Calendar_Year").alias("calendar_year"), F.col("rows").cast("long"),
-                       (F.col("sq") / F.col("rows")).alias("mse"), (F.col("ab") / F.col("rows")).alias("mae"))
+    out = cleaned(spark, data_dir).rollup("Calendar_Year").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(a * a).alias("mse"), F.avg(F.abs(a)).alias("mae"),
+        F.grouping("Calendar_Year").alias("_total"))
+    # One scan: the rollup's total row is the overall error; an empty table has no rows at all.
+    return out.where(F.col("rows") > 0).select(
+        F.when(F.col("_total") == 0, F.col("Calendar_Year")).alias("calendar_year"),
+        F.col("rows").cast("long"), "mse", "mae")
 
 
 # ---------------------------------------------------------------- samples and splits
