@@ -1,6 +1,6 @@
 """Command line: run one named job as a batch submission.
 
-    spark-submit -m tabulon JOB --data DIR [--seed N] [--out PATH]
+    PYTHONPATH=. spark-submit --py-files tabulon.zip tabulon/__main__.py JOB --data DIR [--seed N] [--out PATH]
     python -m tabulon JOB --data DIR [--seed N] [--out PATH]
 
 The job reads its tables from DIR, stores what it stores under the session's

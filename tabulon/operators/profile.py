@@ -77,23 +77,20 @@ def missing_profile(df: DataFrame, tokens: tuple[str, ...] = ("?",)) -> DataFram
 
 
 def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count, mean, sample standard deviation, min and max per column, skipping NULL and NaN."""
-    aggs = []
-    fields = []
-    for i, c in enumerate(cols):
-        v = valid_double(c)
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.avg(v).alias(f"a{i}"),
-            F.stddev_samp(v).alias(f"s{i}"),
-            F.min(v).alias(f"lo{i}"),
-            F.max(v).alias(f"hi{i}"),
-        ]
-        fields.append((c, [("n", f"n{i}"), ("mean", f"a{i}"), ("stddev", f"s{i}"), ("min", f"lo{i}"), ("max", f"hi{i}")]))
-    out = _rows_from_single(df.agg(*aggs), fields)
-    return out.select(
+    """Count, mean, sample standard deviation, min and max per column, skipping NULL and NaN.
+
+    The columns are unpivoted to (column, value) rows and summarised by one grouped
+    aggregate of five functions, which stays compact for any number of columns and
+    combines map-side.
+    """
+    long = df.select([valid_double(c).alias(c) for c in cols]).unpivot([], cols, "column_name", "v")
+    out = long.groupBy("column_name").agg(
+        F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"),
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
+    return names.join(out, "column_name", "left").orderBy("_pos").select(
         "column_name",
-        F.col("n").cast("long"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
         F.col("mean").cast("double"),
         F.col("stddev").cast("double"),
         F.col("min").cast("double"),
@@ -115,47 +112,37 @@ def class_balance(df: DataFrame, label: str, by: str | None = None) -> DataFrame
     )
 
 
-def _pair_aggs(a: str, b: str, i: int) -> list:
-    ok = ~is_nan_or_null(a) & ~is_nan_or_null(b)
-    xa = F.when(ok, F.col(a))
-    xb = F.when(ok, F.col(b))
-    return [
-        F.count(xa).alias(f"n{i}"),
-        F.covar_samp(xa, xb).alias(f"c{i}"),
-        F.stddev_samp(xa).alias(f"sa{i}"),
-        F.stddev_samp(xb).alias(f"sb{i}"),
-    ]
-
-
-def _pair_r(i: int):
-    # try_divide gives NULL for a constant side (zero deviation) instead of failing under ANSI.
-    r = F.try_divide(F.col(f"c{i}"), F.col(f"sa{i}") * F.col(f"sb{i}"))
-    # least/greatest skip NULL, so clamp rounding overshoot only where r exists.
-    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-
-
 def pairwise_correlation(df: DataFrame, pairs: list[tuple[str, str]], mirror: bool = False) -> DataFrame:
     """Pearson r for each (a, b) pair over the rows where both are neither NULL nor NaN.
 
     r is NULL with fewer than two such rows or when either side is constant over
-    them. A pair (a, a) gives exactly 1 for a non-constant column. All pairs come
-    out of one aggregation pass; ``mirror`` also emits (b, a) for each a != b from
-    the same pass.
+    them (no division by zero). A pair (a, a) gives exactly 1 for a non-constant
+    column. Each row is expanded into one (pair, x, y) row per pair, masked to
+    complete pairs, and one grouped aggregate of four functions covers all pairs in
+    one scan, combining map-side. ``mirror`` also emits (b, a) for each a != b.
     """
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += _pair_aggs(a, b, i)
-    one = df.agg(*aggs)
     structs = []
     for i, (a, b) in enumerate(pairs):
-        r = _pair_r(i)
-        if a == b:
-            r = F.when((F.col(f"n{i}") >= 2) & (F.col(f"sa{i}") > 0), F.lit(1.0))
-        orders = [(a, b), (b, a)] if (mirror and a != b) else [(a, b)]
-        for x, y in orders:
-            structs.append(F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"),
-                                    F.col(f"n{i}").cast("long").alias("n"), r.cast("double").alias("r")))
-    return one.select(F.inline(F.array(*structs)))
+        ok = ~is_nan_or_null(a) & ~is_nan_or_null(b)
+        structs.append(F.struct(F.lit(i).alias("_pair"), F.when(ok, F.col(a)).alias("x"),
+                                F.when(ok, F.col(b)).alias("y")))
+    long = df.select(F.inline(F.array(*structs)))
+    agg = long.groupBy("_pair").agg(
+        F.count("x").alias("n"), F.covar_samp("x", "y").alias("c"),
+        F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
+    names = []
+    for i, (a, b) in enumerate(pairs):
+        names.append((i, a, b, a == b))
+        if mirror and a != b:
+            names.append((i, b, a, False))
+    ids = df.sparkSession.createDataFrame(names, "_pair int, col_a string, col_b string, _diag boolean")
+    r = F.try_divide(F.col("c"), F.col("sx") * F.col("sy"))
+    # least/greatest skip NULL, so clamp rounding overshoot only where r exists.
+    r = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    diag = F.when((F.col("n") >= 2) & (F.col("sx") > 0), F.lit(1.0))
+    return ids.join(agg, "_pair", "left").orderBy("_pair", "col_a").select(
+        "col_a", "col_b", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        F.when(F.col("_diag"), diag).otherwise(r).cast("double").alias("r"))
 
 
 def target_correlation(df: DataFrame, target: str, cols: list[str]) -> DataFrame:
