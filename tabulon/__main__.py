@@ -18,18 +18,19 @@ from pyspark.sql import SparkSession
 
 
 def main(argv: list[str] | None = None) -> int:
-    from tabulon.plans import JOBS
+    from tabulon.plans import jobs
 
     parser = argparse.ArgumentParser(prog="tabulon", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=sorted(JOBS))
+    table = jobs()
+    parser.add_argument("job", choices=sorted(table))
     parser.add_argument("--data", required=True, help="folder holding the <table>.parquet inputs")
     parser.add_argument("--seed", type=int, default=None, help="seed of every random draw and fit")
     parser.add_argument("--out", default=None, help="write the result here as Parquet")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tabulon {args.job}").getOrCreate()
-    job = JOBS[args.job]
+    job = table[args.job]
     kwargs = {}
     if args.seed is not None and "seed" in inspect.signature(job).parameters:
         kwargs["seed"] = args.seed

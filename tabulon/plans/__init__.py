@@ -1,15 +1,17 @@
 """The named end-to-end jobs over the event, claims and renewals tables.
 
 Each job is a function ``job(spark, data_dir[, seed])`` returning a DataFrame.
-``JOBS`` lists them by name for the command line (``python -m tabulon``).
+``jobs()`` lists them by name for the command line (``python -m tabulon``).
 """
 
 from __future__ import annotations
 
-from tabulon.plans import claims, renewals, signal
+from collections.abc import Callable
 
 
-def _jobs() -> dict:
+def jobs() -> dict[str, Callable]:
+    """Every named job, built on first use (the streaming jobs import the plans)."""
+    from tabulon.plans import claims, renewals, signal
     from tabulon.streaming import jobs as streaming
 
     table = {}
@@ -18,6 +20,3 @@ def _jobs() -> dict:
             if name.startswith(("signal_", "claims_", "renewals_")) and callable(getattr(module, name)):
                 table[name] = getattr(module, name)
     return table
-
-
-JOBS = _jobs()
