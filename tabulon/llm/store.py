@@ -1,0 +1,25 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tabulon.session import storage_root
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A path of its own for each call, under the session's ``spark.checkpoint.dir``."""
+    return f"{storage_root(spark)}/tabulon/llm/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once and read it back.
+
+    This cuts the lineage: what follows neither recomputes the work nor depends on
+    an executor that may be lost.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
