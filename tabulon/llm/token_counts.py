@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.llm.encoding import Encoder, load_encoder, read_tokenizer
+from tabulon.llm.frames import schema_with_id
 
 BATCH_CHARS = 1 << 20
 
@@ -55,8 +56,7 @@ def count_tokens(
             sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(1)), 0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(counts)], ["id", "n_bytes", "n_tokens"])
 
-    kind = rows.schema[0].dataType.simpleString()
-    counted = rows.mapInArrow(lengths, f"id {kind}, n_bytes long, n_tokens long")
+    counted = rows.mapInArrow(lengths, schema_with_id(rows.schema[0].dataType, "n_bytes long, n_tokens long"))
     return counted.select(F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
