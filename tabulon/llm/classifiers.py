@@ -54,6 +54,23 @@ def calibration(margins: np.ndarray, labels: np.ndarray, rounds: int = 2000) ->
     return float(slope), float(offset - slope * center)
 
 
+def unseen_margins(margins_by: Callable[[np.ndarray, np.ndarray], np.ndarray], labels: np.ndarray, folds: int = 3) -> np.ndarray | None:
+    """Margins of all texts by models that did not see them, or None if a fold would leave one label only.
+
+    ``margins_by`` takes two masks, of the texts to learn from and of those to judge.
+    """
+    fold = np.zeros(len(labels), int)
+    for label in (0, 1):
+        fold[labels == label] = np.arange((labels == label).sum()) % folds
+    if min(np.bincount(labels, minlength=2)) < 2:
+        return None
+    out = np.zeros(len(labels))
+    for k in range(folds):
+        if (fold == k).any():
+            out[fold == k] = margins_by(fold != k, fold == k)
+    return out
+
+
 def probability(margins: np.ndarray, slope: float, offset: float) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(slope * margins + offset, -30, 30)))
 

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm.classifiers import calibration, labelled_sample, probability, score_documents
+from tabulon.llm.classifiers import calibration, labelled_sample, probability, score_documents, unseen_margins
 from tabulon.llm.shingles import mix
 
 FEATURE_BITS = 18
-MOST_LABELLED = 6000
+MOST_LABELLED = 4000
 REPEATS = 4
 
 
@@ -44,7 +44,7 @@ class NaiveBayesSvm:
     slope: float = 1.0
     offset: float = 0.0
 
-    def margins(self, rows: Iterator[np.ndarray]) -> np.ndarray:
+    def margins(self, rows: Iterable[np.ndarray]) -> np.ndarray:
         products, squares = self.weights * self.ratios, self.ratios**2
         return np.array([products[i].sum() / np.sqrt(squares[i].sum() + 1e-12) + self.bias for i in rows])
 
@@ -83,7 +83,7 @@ def fit_svm(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, round
 
 
 def fit_quality(texts: list[bytes], labels: np.ndarray) -> NaiveBayesSvm:
-    """The model of all texts, calibrated on every fifth text by a model of the others.
+    """The model of all texts, calibrated on margins by models of the other texts.
 
     Without texts of both labels there is nothing to tell apart: every score is then the
     share of label 1, or one half without any text.
@@ -94,10 +94,9 @@ def fit_quality(texts: list[bytes], labels: np.ndarray) -> NaiveBayesSvm:
         return NaiveBayesSvm(none, none, 0.0, 0.0, float(np.log(share / (1 - share))))
     rows = [ngram_indicators(t) for t in texts]
     model = fit_svm(rows, labels)
-    aside = np.arange(len(rows)) % 5 == 4
-    if len(set(labels[aside])) == len(set(labels[~aside])) == 2:
-        other = fit_svm([r for r, a in zip(rows, aside) if not a], labels[~aside])
-        model.slope, model.offset = calibration(other.margins(r for r, a in zip(rows, aside) if a), labels[aside])
+    pick = lambda where: [r for r, w in zip(rows, where) if w]
+    unseen = unseen_margins(lambda learn, judge: fit_svm(pick(learn), labels[learn]).margins(pick(judge)), labels)
+    model.slope, model.offset = calibration(model.margins(rows) if unseen is None else unseen, labels)
     return model
 
 

@@ -15,9 +15,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm.classifiers import calibration, grouped_by_bytes, labelled_sample, probability, score_documents
+from tabulon.llm.classifiers import calibration, grouped_by_bytes, labelled_sample, probability, score_documents, unseen_margins
 
-MOST_LABELLED = 5000
+MOST_LABELLED = 4000
 LANDMARKS = 200
 COMMON_WORDS = 1000
 OPENING = 5
@@ -179,7 +179,7 @@ def fit_words(texts: list[bytes], labels: np.ndarray, landmarks: int, rounds: in
 
 
 def fit_toxicity(texts: list[bytes], labels: np.ndarray, landmarks: int = LANDMARKS) -> ToxicityModel:
-    """The model of all texts, calibrated on every fifth text by a model of the others.
+    """The model of all texts, calibrated on margins by models of the other texts.
 
     Without texts of both labels there is nothing to tell apart: every score is then the
     share of label 1, or one half without any text.
@@ -188,13 +188,9 @@ def fit_toxicity(texts: list[bytes], labels: np.ndarray, landmarks: int = LANDMA
         share = (labels.sum() + 1) / (len(labels) + 2)
         return ToxicityModel(np.zeros(TRIPLES), 0.0, float(np.log(share / (1 - share))))
     model = fit_words(texts, labels, landmarks)
-    aside = np.arange(len(texts)) % 5 == 4
     pick = lambda where: [t for t, w in zip(texts, where) if w]
-    if len(set(labels[aside])) == len(set(labels[~aside])) == 2:
-        margins = fit_words(pick(~aside), labels[~aside], landmarks).most_toxic(pick(aside))[0]
-        model.slope, model.offset = calibration(margins, labels[aside])
-    else:
-        model.slope, model.offset = calibration(model.most_toxic(texts)[0], labels)
+    unseen = unseen_margins(lambda learn, judge: fit_words(pick(learn), labels[learn], landmarks).most_toxic(pick(judge))[0], labels)
+    model.slope, model.offset = calibration(model.most_toxic(texts)[0] if unseen is None else unseen, labels)
     return model
 
 
