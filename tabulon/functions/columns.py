@@ -16,8 +16,11 @@ ROW_KEY = "_row_key"
 _TWO_POW_53 = float(1 << 53)
 
 
-def row_key() -> Column:
-    """A 64-bit identity of a row of a file scan: hash of (file name, row position).
+def row_key(table: str) -> Column:
+    """A 64-bit identity of a row of a file scan: hash of (file path from ``table`` on, row position).
+
+    ``table`` is the name of the table's file or folder. Files in different partition
+    folders may share a name, so the folders count too; where the table lies does not.
 
     It only exists on DataFrames read straight from files (it uses the hidden
     ``_metadata`` column). It does not depend on how the files are split into
@@ -25,7 +28,8 @@ def row_key() -> Column:
     executor, when the cluster is resized, or when the job runs again. Copies of a
     row sit at different positions, so they draw independently.
     """
-    return F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    below = F.substring_index(F.col("_metadata.file_path"), f"/{table}", -1)
+    return F.xxhash64(F.concat(F.lit(table), below), F.col("_metadata.row_index"))
 
 
 def keyed_uniform(seed: int, salt: str, *keys: Column | str) -> Column:

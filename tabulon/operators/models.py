@@ -8,7 +8,6 @@ columns: ``prediction`` 0/1 and ``probability`` of class 1.
 
 from __future__ import annotations
 
-import math
 import time
 
 from pyspark import StorageLevel
@@ -29,33 +28,20 @@ def binary_label(df: DataFrame, label: str = "label") -> DataFrame:
     return df.withColumn(label, F.col(label).cast("double").alias(label, metadata=meta))
 
 
-ROWS_PER_TASK = 2000
-
-
-def training_partitions(df: DataFrame, rows: int | None = None) -> int:
-    """Tasks for an iterative fit: one per ``ROWS_PER_TASK`` rows, at most the cluster's cores.
-
-    Every pass of an iterative learner is a job over all partitions, so tiny
-    inputs (cross-validation folds of a small sample) run in one task, while
-    large inputs use every core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    n = df.count() if rows is None else rows
-    return max(1, min(cores, math.ceil(n / ROWS_PER_TASK)))
-
-
-def prepare_training(df: DataFrame, partitions: int | None = None) -> DataFrame:
+def prepare_training(df: DataFrame) -> DataFrame:
     """Spread training rows evenly over tasks in a repeatable order, and cache them.
 
-    Iterative learners pass over their input many times, so it is cached once.
-    Rows are placed by their ``_row_key`` (file and position), not by a business
-    key, so no key - however hot - lands in one task, and a task retried after an
-    executor loss rebuilds the same rows in the same order.
+    Iterative learners pass over their input many times, so it is cached once, before any
+    fit is timed. Rows are placed by their ``_row_key`` (file and position), not by a
+    business key, so no key - however hot - lands in one task, and a task retried after an
+    executor loss rebuilds the same rows in the same order. Adaptive execution joins small
+    partitions and sizes the rest by bytes.
     """
-    n = partitions or training_partitions(df)
     if ROW_KEY in df.columns:
-        df = df.repartition(n, ROW_KEY).sortWithinPartitions(ROW_KEY)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = df.repartition(ROW_KEY).sortWithinPartitions(ROW_KEY)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
 
 
 def random_forest(features: str = "features", label: str = "label", seed: int = 42, **params) -> RandomForestClassifier:

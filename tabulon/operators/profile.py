@@ -37,7 +37,10 @@ def table_shape(df: DataFrame, by: str | None = None) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.col("rows").cast("long"), F.lit(ncols).alias("columns")
         )
-    out = df.rollup(by).agg(F.count(F.lit(1)).alias("rows"), F.grouping(by).alias("_total"))
+    out = df.rollup(by).agg(F.count(F.lit(1)).alias("rows"), F.grouping(by).cast("int").alias("_total"))
+    # A rollup of no rows has no total either; this adds the missing row, or nothing to the one there is.
+    none = df.sparkSession.range(1).select(F.lit(None).cast(df.schema[by].dataType).alias(by), F.lit(0).cast("long").alias("rows"), F.lit(1).alias("_total"))
+    out = out.unionByName(none).groupBy(by, "_total").agg(F.sum("rows").alias("rows"))
     return out.select(
         F.when(F.col("_total") == 0, F.col(by)).alias(by), F.col("rows").cast("long"), F.lit(ncols).alias("columns")
     )

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.ml import Estimator, Pipeline
+from pyspark import SparkContext, StorageLevel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,9 +102,51 @@ def params_text(candidate: dict) -> dict[str, str]:
     return {k: format_value(v) for k, v in candidate.items()}
 
 
-def _accuracy(scored: DataFrame, label: str) -> float | None:
-    row = scored.agg(F.avg((F.col(label) == F.col("prediction")).cast("double")).alias("a")).first()
-    return None if row["a"] is None else float(row["a"])
+# Trees are grown one after another, so a longer model starts with the shorter ones.
+TREE_COUNTS = ("numTrees", "maxIter")
+
+
+def first_trees(model: PipelineModel | Model, count: int) -> PipelineModel | Model:
+    """The model of the first ``count`` trees of a fitted forest or boosted-tree classifier (a pipeline's last stage).
+
+    For boosting this is what a shorter fit gives; for a forest it is as good a forest of that size.
+    """
+    stage = model.stages[-1] if isinstance(model, PipelineModel) else model
+    full, jvm = stage._java_obj, SparkContext._active_spark_context._jvm
+    trees = full.trees()[:count]
+    if isinstance(stage, GBTClassificationModel):
+        weights = full.treeWeights()[:count]
+        java = jvm.org.apache.spark.ml.classification.GBTClassificationModel(full.uid(), trees, weights, full.numFeatures(), full.numClasses())
+    else:
+        java = jvm.org.apache.spark.ml.classification.RandomForestClassificationModel(full.uid(), trees, full.numFeatures(), full.numClasses())
+    short = type(stage)(full.copyValues(java, full.extractParamMap()))
+    return PipelineModel(stages=model.stages[:-1] + [short]) if isinstance(model, PipelineModel) else short
+
+
+def shared_fits(candidates: list[dict], rows: int) -> list[list[list[int]]]:
+    """Candidates by number: chains of groups, where one fit serves a group.
+
+    In a group they differ in the number of trees only, the most first, or in bins beyond
+    the number of training rows, which MLlib never uses. The groups of a chain differ in the
+    greatest depth only, the least first.
+    """
+    chains: dict[tuple, dict[int, list[int]]] = {}
+    for i, candidate in enumerate(candidates):
+        same = {k: min(v, rows) if k == "maxBins" else v for k, v in candidate.items() if k not in (*TREE_COUNTS, "maxDepth")}
+        chain = chains.setdefault(tuple(sorted((k, format_value(v)) for k, v in same.items())), {})
+        chain.setdefault(candidate.get("maxDepth", 0), []).append(i)
+    trees = lambda i: max([candidates[i].get(k, 0) for k in TREE_COUNTS])
+    return [[sorted(chain[depth], key=trees, reverse=True) for depth in sorted(chain)] for chain in chains.values()]
+
+
+def _accuracies(scored: list[DataFrame], label: str) -> list[float | None]:
+    """Share of right predictions of each table, in one job."""
+    union = None
+    for i, df in enumerate(scored):
+        part = df.select(F.lit(i).alias("i"), (F.col(label) == F.col("prediction")).cast("double").alias("right"))
+        union = part if union is None else union.union(part)
+    found = {r["i"]: r["a"] for r in union.groupBy("i").agg(F.avg("right").alias("a")).collect()}
+    return [found.get(i) for i in range(len(scored))]
 
 
 def cross_validate(
@@ -115,34 +157,44 @@ def cross_validate(
     fold_col: str = "fold",
     k: int = 3,
     parallelism: int = 8,
-    evaluate: Callable[[DataFrame, str], float | None] | None = None,
 ) -> list[dict]:
     """Fit every candidate on k - 1 folds and score it on the held-out fold.
 
-    ``data`` already has ``fold_col``. Returns one dict per candidate, in grid
-    order: params (text), fold metrics, mean, sample std and rank
-    (1 + candidates with a strictly higher mean).
+    ``data`` already has ``fold_col``. Candidates that differ only in the number of trees
+    share the fit of the largest. The stages before the learner are fitted once per fold.
+    Returns one dict per candidate, in grid order: params (text), fold metrics, mean,
+    sample std and rank (1 + candidates with a strictly higher mean).
     """
-    evaluate = evaluate or _accuracy
     maps = param_grid(estimator, candidates)
     metrics = [[None] * k for _ in candidates]
+    learner = final_stage(estimator)
+    before = Pipeline(stages=estimator.getStages()[:-1] if isinstance(estimator, Pipeline) else [])
     for f in range(k):
-        # The fold parts are filters of the cached input; caching them again keeps
-        # every fit of this fold from re-filtering.
-        train = data.where(F.col(fold_col) != f).persist(StorageLevel.MEMORY_AND_DISK)
-        test = data.where(F.col(fold_col) == f).persist(StorageLevel.MEMORY_AND_DISK)
+        train, test = data.where(F.col(fold_col) != f), data.where(F.col(fold_col) == f)
         if train.isEmpty():
-            train.unpersist()
-            test.unpersist()
             raise ValueError(f"fold {f}: no training rows; the sample is too small for {k}-fold search")
-
-        def run(i: int, train=train, test=test) -> tuple[int, float | None]:
-            model = estimator.fit(train, maps[i])
-            return i, evaluate(model.transform(test), label)
+        prepare = before.fit(train)
+        columns = [learner.getFeaturesCol(), label]
+        train, test = (prepare.transform(part).select(*columns).persist(StorageLevel.MEMORY_AND_DISK) for part in (train, test))
+        rows = train.count()
+
+        def run(chain: list[list[int]], train=train, test=test) -> list[tuple[int, float | None]]:
+            out, found, deepest = [], {}, None
+            for group in chain:
+                trees = [next((candidates[i][c] for c in TREE_COUNTS if c in candidates[i]), None) for i in group]
+                # Trees that the last limit did not stop are the same under a higher one.
+                if deepest is None or deepest >= candidates[last]["maxDepth"]:
+                    model, last = learner.fit(train, maps[group[0]]), group[0]
+                    models = {n: model if n in (None, trees[0]) else first_trees(model, n) for n in dict.fromkeys(trees)}
+                    found = dict(zip(models, _accuracies([m.transform(test) for m in models.values()], label)))
+                    deepest = max(tree.depth() for tree in model._java_obj.trees()) if "maxDepth" in candidates[last] else None
+                out += [(i, found[n]) for i, n in zip(group, trees)]
+            return out
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for i, m in pool.map(run, range(len(candidates))):
-                metrics[i][f] = m
+            for chain in pool.map(run, shared_fits(candidates, rows)):
+                for i, accuracy in chain:
+                    metrics[i][f] = accuracy
         train.unpersist()
         test.unpersist()
     results = []

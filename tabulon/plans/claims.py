@@ -46,7 +46,7 @@ from tabulon.schemas import (
 from tabulon.session import job_path
 from tabulon.sources.ingest import ingest_by_name
 from tabulon.sources.staging import model_or_fit, stored_or_build
-from tabulon.sources.tables import read_table, table_path
+from tabulon.sources.tables import read_table, table_path, table_version
 
 TABLE = "vehicle_claims"
 DEFAULT_SEED = 42
@@ -192,8 +192,13 @@ def claims_zero_baseline_error(spark: SparkSession, data_dir: str) -> DataFrame:
     out = cleaned(spark, data_dir).rollup("Calendar_Year").agg(
         F.count(F.lit(1)).alias("rows"), F.avg(a * a).alias("mse"), F.avg(F.abs(a)).alias("mae"),
         F.grouping("Calendar_Year").alias("_total"))
-    # One scan: the rollup's total row is the overall error; an empty table has no rows at all.
-    return out.where(F.col("rows") > 0).select(
+    # One scan: the rollup's total row is the overall error. Without any rows it is missing, and added here.
+    none = spark.range(1).select(F.lit(None).cast("string").alias("Calendar_Year"), F.lit(0).cast("long").alias("rows"),
+                                 F.lit(None).cast("double").alias("mse"), F.lit(None).cast("double").alias("mae"), F.lit(1).alias("_total"))
+    out = out.withColumn("_total", F.col("_total").cast("int"))
+    out = out.unionByName(none).groupBy("Calendar_Year", "_total").agg(
+        F.sum("rows").alias("rows"), F.max("mse").alias("mse"), F.max("mae").alias("mae"))
+    return out.select(
         F.when(F.col("_total") == 0, F.col("Calendar_Year")).alias("calendar_year"),
         F.col("rows").cast("long"), "mse", "mae")
 
@@ -220,7 +225,7 @@ def claims_assign_folds(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
 
 
 def _stage_path(spark: SparkSession, data_dir: str, seed: int) -> str:
-    return job_path(spark, "claims_stage_splits", table_path(data_dir, TABLE), seed)
+    return job_path(spark, "claims_stage_splits", table_path(data_dir, TABLE), table_version(spark, data_dir, TABLE), seed)
 
 
 def claims_stage_splits(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -243,7 +248,8 @@ def claims_balanced_training_set(spark: SparkSession, data_dir: str, seed: int =
     path = job_path(spark, "claims_balanced", _stage_path(spark, data_dir, seed), seed)
 
     def build() -> DataFrame:
-        stored = spark.read.parquet(_stage_path(spark, data_dir, seed)).withColumn(ROW_KEY, row_key())
+        path_of = _stage_path(spark, data_dir, seed)
+        stored = spark.read.parquet(path_of).withColumn(ROW_KEY, row_key(path_of.rsplit("/", 1)[-1]))
         train = stored.where(F.col("split") == "train")
         test = stored.where(F.col("split") == "test")
         kept = sampling.undersample_majority(train, CLAIMS_FLAG, seed, ZERO_PER_CLAIM)
@@ -253,7 +259,7 @@ def claims_balanced_training_set(spark: SparkSession, data_dir: str, seed: int =
 
 
 def _prep_path(spark: SparkSession, data_dir: str, seed: int) -> str:
-    return job_path(spark, "claims_preparation", table_path(data_dir, TABLE), seed)
+    return job_path(spark, "claims_preparation", table_path(data_dir, TABLE), table_version(spark, data_dir, TABLE), seed)
 
 
 def preparation_splits(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -284,7 +290,7 @@ def claims_preparation(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
 
 def _prep_train_test(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame, DataFrame]:
     preparation_splits(spark, data_dir, seed)
-    df = spark.read.parquet(f"{_prep_path(spark, data_dir, seed)}/splits").withColumn(ROW_KEY, row_key())
+    df = spark.read.parquet(f"{_prep_path(spark, data_dir, seed)}/splits").withColumn(ROW_KEY, row_key("splits"))
     return df.where(F.col("split") == "train"), df.where(F.col("split") == "test")
 
 
@@ -329,11 +335,8 @@ def fit_ridge(train: DataFrame) -> tuple[PipelineModel, float]:
     """Ridge regression of the amount on one-hot categories and ratings; returns (model, fit seconds)."""
     start = time.perf_counter()
     feats = fit_linear_features(train, CLAIMS_CATEGORIES, CLAIMS_NUMERIC, out="linear_features")
-    prepared = models.prepare_training(feats.transform(train))
-    try:
-        lr = models.ridge_regression("linear_features", CLAIMS_TARGET, RIDGE_REG, prediction="ridge_pred").fit(prepared)
-    finally:
-        prepared.unpersist()
+    # The normal equations need one pass, so the rows are used as they are read.
+    lr = models.ridge_regression("linear_features", CLAIMS_TARGET, RIDGE_REG, prediction="ridge_pred").fit(feats.transform(train))
     return PipelineModel(stages=feats.stages + [lr]), time.perf_counter() - start
 
 

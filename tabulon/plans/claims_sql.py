@@ -121,7 +121,7 @@ CLAIMS_ZERO_BASELINE_ERROR = (
     "SELECT Calendar_Year AS calendar_year, count(*) AS rows, avg(Claim_Amount * Claim_Amount) AS mse, "
     "avg(abs(Claim_Amount)) AS mae FROM cleaned GROUP BY 1 "
     "UNION ALL SELECT NULL, count(*), avg(Claim_Amount * Claim_Amount), avg(abs(Claim_Amount)) FROM cleaned "
-    "HAVING count(*) > 0"
+    ""
 )
 
 _LEVELS_LONG = " UNION ALL ".join(

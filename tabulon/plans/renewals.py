@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.functions.columns import is_nan_or_null
+from tabulon.functions.columns import is_missing
 from tabulon.operators import clean, models
 from tabulon.plans import claims as claims_plan
 from tabulon.schemas import (
@@ -66,10 +66,9 @@ def scorable(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     A row is scorable when no model input is NULL or NaN after the sentinel '?'
     is nulled. Years become text categories, as in training.
     """
-    nulled = clean.nullify_sentinels(df)
-    missing = [F.when(is_nan_or_null(c, nulled.schema[c].dataType), F.lit(c)) for c in RENEWALS_REQUIRED]
-    tagged = nulled.withColumn("_missing", F.array_compact(F.array(*missing)))
-    ok = tagged.where(F.size("_missing") == 0).drop("_missing")
+    missing = [F.when(is_missing(c, df.schema[c].dataType), F.lit(c)) for c in RENEWALS_REQUIRED]
+    tagged = df.withColumn("_missing", F.array_compact(F.array(*missing)))
+    ok = clean.nullify_sentinels(tagged.where(F.size("_missing") == 0).drop("_missing"))
     ok = clean.cast_columns(ok, {c: "string" for c in CLAIMS_YEAR_COLUMNS})
     bad = tagged.where(F.size("_missing") > 0).select(
         *df.columns, F.col("_missing").alias("missing_columns"),

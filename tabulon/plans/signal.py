@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import time
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,8 +34,8 @@ from tabulon.schemas import (
 )
 from tabulon.session import job_path
 from tabulon.sources.ingest import ingest_by_position
-from tabulon.sources.staging import model_or_fit, stored_or_build
-from tabulon.sources.tables import read_table, table_path
+from tabulon.sources.staging import model_or_fit, save_model, stored_or_build
+from tabulon.sources.tables import read_table, table_path, table_version
 
 TABLE = "collisions"
 DEFAULT_SEED = 42
@@ -139,8 +140,8 @@ def signal_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_feature(spark, metrics.rank_auc(long, "value", EVENT_LABEL, by="feature"))
 
 
-def approx_feature_auc(df: DataFrame, features: list[str], label: str, bins: int = 1000,
-                       accuracy: int = 10000) -> DataFrame:
+def approx_feature_auc(df: DataFrame, features: list[str], label: str, bins: int = 200,
+                       accuracy: int = 1000) -> DataFrame:
     """Approximate ROC area per feature from quantile bins, without sorting the data.
 
     Pass 1: approximate quantiles of each feature within each class (one grouped
@@ -160,7 +161,8 @@ def approx_feature_auc(df: DataFrame, features: list[str], label: str, bins: int
     edges_of: dict[str, set] = {f: set() for f in features}
     for r in quantiles.collect():  # features x classes rows of at most ``bins`` values
         edges_of[r["feature"]].update(v for v in (r["_q"] or []) if v is not None and math.isfinite(v))
-    splits = [[-math.inf] + sorted(edges_of[f]) + [math.inf] for f in features]
+    # A feature without values still needs one edge.
+    splits = [[-math.inf] + sorted(edges_of[f] or {0.0}) + [math.inf] for f in features]
     # Bin j holds values in [edge j, edge j+1): equal values always share a bin.
     binned = Bucketizer(splitsArray=splits, inputCols=features, outputCols=[f"_b{i}" for i in range(len(features))],
                         handleInvalid="keep").transform(df.select(label, *features))
@@ -212,7 +214,7 @@ def signal_assign_folds(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
 
 
 def splits_path(spark: SparkSession, data_dir: str, seed: int) -> str:
-    return job_path(spark, "signal_splits", table_path(data_dir, TABLE), seed)
+    return job_path(spark, "signal_splits", table_path(data_dir, TABLE), table_version(spark, data_dir, TABLE), seed)
 
 
 def stored_splits(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -235,7 +237,7 @@ def _train_test(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFram
     """Stored train and test splits, each with ``_row_key`` from its stored files."""
     path = splits_path(spark, data_dir, seed)
     stored_splits(spark, data_dir, seed)
-    df = spark.read.parquet(path).withColumn(ROW_KEY, row_key())
+    df = spark.read.parquet(path).withColumn(ROW_KEY, row_key(path.rsplit("/", 1)[-1]))
     return df.where(F.col("split") == "train"), df.where(F.col("split") == "test")
 
 
@@ -271,12 +273,17 @@ def _assembled(df: DataFrame) -> DataFrame:
     return models.binary_label(out.select(*keep, "features"), EVENT_LABEL)
 
 
+def _fit_prepared(family: str, prepared: DataFrame, seed: int, params: dict):
+    """Fit assembler + classifier on rows from ``prepare_training``; return (model, seconds)."""
+    pipe = models.classifier_pipeline(assemble_features(EVENT_FEATURES), _estimator(family, seed, params))
+    return models.fit_timed(pipe, prepared)
+
+
 def _fit_pipeline(family: str, train: DataFrame, seed: int, params: dict):
-    """Fit assembler + classifier on cached, evenly spread training rows; return (model, seconds)."""
+    """The same for one family only, from rows as they are stored."""
     prepared = models.prepare_training(models.binary_label(train, EVENT_LABEL))
     try:
-        pipe = models.classifier_pipeline(assemble_features(EVENT_FEATURES), _estimator(family, seed, params))
-        return models.fit_timed(pipe, prepared)
+        return _fit_prepared(family, prepared, seed, params)
     finally:
         prepared.unpersist()
 
@@ -320,10 +327,12 @@ def _evaluate(scored: dict[str, DataFrame]) -> dict[str, dict]:
     for name, df in scored.items():
         part = df.select(F.lit(name).alias("model"), EVENT_LABEL, "prediction", "probability")
         union = part if union is None else union.unionByName(part)
+    union = union.persist(StorageLevel.MEMORY_AND_DISK)
     summary = {r["model"]: r.asDict() for r in metrics.classification_summary(union, EVENT_LABEL, by="model").collect()}
     aucs = {r["model"]: r["auc"] for r in metrics.rank_auc(union, "probability", EVENT_LABEL, by="model").collect()}
     for name in summary:
         summary[name]["roc_auc"] = aucs.get(name)
+    union.unpersist()
     return summary
 
 
@@ -340,12 +349,14 @@ def signal_rerun_full_fits(spark: SparkSession, data_dir: str, seed: int = DEFAU
     train, test = _train_test(spark, data_dir, seed)
     counts = {r["split"]: r["count"] for r in train.unionByName(test).groupBy("split").count().collect()}
     scored, seconds = {}, {}
+    prepared = models.prepare_training(models.binary_label(train, EVENT_LABEL))
     for family in FAMILIES:
         params = FINAL_PARAMS[family]
-        model, secs = _fit_pipeline(family, train, seed, params)
-        model.write().overwrite().save(_model_path(spark, data_dir, seed, family, params))
+        model, secs = _fit_prepared(family, prepared, seed, params)
+        save_model(spark, model, _model_path(spark, data_dir, seed, family, params))
         seconds[family] = secs
         scored[family] = models.score_binary(model, test, [EVENT_ID, EVENT_LABEL])
+    prepared.unpersist()
     ev = _evaluate(scored)
     rows = [(f, counts.get("train", 0), counts.get("test", 0), seconds[f], ev[f]["accuracy"],
              ev[f]["hard_label_auc"], ev[f]["roc_auc"]) for f in FAMILIES]
@@ -437,7 +448,7 @@ def _winners(spark: SparkSession, data_dir: str, seed: int, fit_fresh: bool):
         path = _model_path(spark, data_dir, seed, family, params)
         if fit_fresh:
             model, secs = _fit_pipeline(family, train, seed, params)
-            model.write().overwrite().save(path)
+            save_model(spark, model, path)
         else:
             start = time.perf_counter()
             model = model_or_fit(spark, path, lambda: _fit_pipeline(family, train, seed, params)[0])

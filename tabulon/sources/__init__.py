@@ -9,7 +9,7 @@ from tabulon.sources.ingest import (
     validate_by_name,
     validate_by_position,
 )
-from tabulon.sources.staging import model_or_fit, read_splits, stored_or_build, write_splits
+from tabulon.sources.staging import model_or_fit, save_model, stored_or_build
 from tabulon.sources.tables import read_stream_source, read_table, table_path
 
 __all__ = [
@@ -19,12 +19,11 @@ __all__ = [
     "model_or_fit",
     "read_csv_header",
     "read_csv_headerless",
-    "read_splits",
     "read_stream_source",
     "read_table",
     "stored_or_build",
     "table_path",
     "validate_by_name",
     "validate_by_position",
-    "write_splits",
+    "save_model",
 ]

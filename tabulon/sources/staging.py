@@ -13,18 +13,7 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.session import is_complete
-
-
-def write_splits(df: DataFrame, path: str, split_col: str = "split") -> None:
-    """Store a split table as Parquet partitioned by ``split_col``, replacing earlier output."""
-    df.write.mode("overwrite").partitionBy(split_col).parquet(path)
-
-
-def read_splits(spark: SparkSession, path: str, split_col: str = "split") -> tuple[DataFrame, DataFrame]:
-    """Stored (train, test); each read prunes the other split's folder."""
-    df = spark.read.parquet(path)
-    return df.where(df[split_col] == "train"), df.where(df[split_col] == "test")
+from tabulon.session import is_complete, mark_complete
 
 
 def stored_or_build(
@@ -36,18 +25,28 @@ def stored_or_build(
 ) -> DataFrame:
     """Read the table stored at ``path``; if no complete copy exists, build, store, then read it."""
     if not is_complete(spark, path):
-        writer = build().write.mode("overwrite")
+        built = build()
+        writer = built.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-    df = spark.read.parquet(path)
+        # Without rows a partitioned table has no file that would tell its schema.
+        df = spark.read.schema(built.schema).parquet(path)
+    else:
+        df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
 
 
 def model_or_fit(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
-    """Load the model stored at ``path``; if none is stored, fit it once and store it."""
-    if is_complete(spark, f"{path}/metadata"):
+    """Load the model stored at ``path``; if no complete one is stored, fit it once and store it."""
+    if is_complete(spark, path):
         return PipelineModel.load(path)
     model = fit()
-    model.write().overwrite().save(path)
+    save_model(spark, model, path)
     return model
+
+
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Store ``model``, replacing an earlier one. The marker comes last, so a save that was stopped does not count."""
+    model.write().overwrite().save(path)
+    mark_complete(spark, path)
