@@ -92,7 +92,7 @@ class ToxicityModel:
         return probability(margins, self.slope, self.offset)
 
 
-def fit_word_svm(z: np.ndarray, signs: np.ndarray, cost: float = 5.0, rounds: int = 12, seed: int = 0) -> np.ndarray:
+def fit_word_svm(z: np.ndarray, signs: np.ndarray, cost: float = 5.0, rounds: int = 20, seed: int = 0) -> np.ndarray:
     """Hinge-loss weights by dual coordinate descent; both kinds of words weigh the same."""
     weights, duals, lengths = np.zeros(z.shape[1]), np.zeros(len(z)), (z**2).sum(axis=1) + 1e-9
     upper = cost * len(z) / (2 * np.where(signs > 0, (signs > 0).sum(), (signs < 0).sum()))
@@ -109,8 +109,9 @@ def fit_word_svm(z: np.ndarray, signs: np.ndarray, cost: float = 5.0, rounds: in
 def fit_table(toxic: list[bytes], clean: list[bytes], landmarks: int, seed: int = 0) -> np.ndarray:
     """Weights of subsequences from a support vector machine on Nyström features of the words."""
     rng = np.random.default_rng(seed)
-    some = lambda words: [words[i] for i in rng.permutation(len(words))[: landmarks // 2]]
-    marks = vectors(some(toxic) + some(clean))
+    some = lambda words, count: [words[i] for i in rng.permutation(len(words))[:count]]
+    # Of the clean words the last are those that were mistaken for toxic ones, and matter most.
+    marks = vectors(some(toxic, landmarks // 2) + some(clean[:-landmarks], landmarks // 4) + some(clean[-landmarks:], landmarks // 4))
     roots, axes = np.linalg.eigh(marks @ marks.T + 1e-6 * np.eye(len(marks)))
     kept = roots > 1e-4 * roots[-1]
     to_features = axes[:, kept] / np.sqrt(roots[kept])
@@ -158,24 +159,27 @@ class LabelledWords:
         return best, [self.words[self.flat[i]] for i in places[np.searchsorted(places, self.starts)]]
 
 
-def fit_words(texts: list[bytes], labels: np.ndarray, landmarks: int, rounds: int = 3) -> ToxicityModel:
+def fit_words(texts: list[bytes], labels: np.ndarray, landmarks: int, rounds: int = 5) -> ToxicityModel:
     """Only whole texts are labelled, so the words to learn from are chosen anew in each round.
 
     These are the most toxic word of each toxic text, if it stands out from those of the
     other texts, and of each other text, which is a mistake to be mended. Toxic words are
-    also learnt with a character put in.
+    also learnt with a character put in. The round that tells the texts apart best counts.
     """
     known, rng = LabelledWords(texts, labels), np.random.default_rng(1)
     guessed, clean = known.first_guess()
-    toxic = sorted(guessed)
+    toxic, best, best_gap = sorted(guessed), None, -np.inf
     for _ in range(rounds):
-        table = fit_table(toxic + [inserted(w, rng) for w in toxic for _ in range(2)], clean, landmarks)
+        table = fit_table(toxic + [inserted(w, rng) for w in toxic], clean, landmarks)
         margins, words = known.most_toxic(table)
-        usual = np.quantile(margins[labels == 0], 0.99)
+        low, usual = np.quantile(margins[labels == 1], 0.05), np.quantile(margins[labels == 0], 0.995)
+        gap = (low - usual) / (margins.std() + 1e-9)
+        if gap > best_gap:
+            best, best_gap = table, gap
         toxic = sorted({*guessed, *(w for w, label, margin in zip(words, labels, margins) if label and margin > usual)})
-        worst = [i for i in np.argsort(-margins) if not labels[i]][:COMMON_WORDS]
-        clean = list(dict.fromkeys([*clean, *(words[i] for i in worst)]))
-    return ToxicityModel(table)
+        worst = list(dict.fromkeys(words[i] for i in np.argsort(margins) if not labels[i]))[-COMMON_WORDS // 2 :]
+        clean = [w for w in clean if w not in set(worst)] + worst
+    return ToxicityModel(best)
 
 
 def fit_toxicity(texts: list[bytes], labels: np.ndarray, landmarks: int = LANDMARKS) -> ToxicityModel:
