@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.columns import ROW_KEY
 
+ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def binary_label(df: DataFrame, label: str = "label") -> DataFrame:
     """Declare ``label`` a two-class nominal column, so a learner never infers one class
@@ -35,11 +37,18 @@ def prepare_training(df: DataFrame) -> DataFrame:
     fit is timed. Rows are placed by their ``_row_key`` (file and position), not by a
     business key, so no key - however hot - lands in one task, and a task retried after an
     executor loss rebuilds the same rows in the same order. Adaptive execution joins small
-    partitions and sizes the rest by bytes.
+    partitions and sizes the rest by bytes; cached tables keep every shuffle partition, and
+    so cost each job of a fit a task for it, unless the session is told otherwise.
     """
     if ROW_KEY in df.columns:
         df = df.repartition(ROW_KEY).sortWithinPartitions(ROW_KEY)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    conf = df.sparkSession.conf
+    before = conf.get(ADAPTIVE_CACHE)
+    conf.set(ADAPTIVE_CACHE, "true")
+    try:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        conf.set(ADAPTIVE_CACHE, before)
     df.count()
     return df
 

@@ -1,8 +1,8 @@
 """Search spaces and k-fold cross-validated model selection.
 
 Folds are keyed draws (``sampling.assign_folds``), so they repeat exactly on a
-rerun. For each fold the training part is cached once, then every candidate is
-fitted and scored on the held-out part; fits run concurrently from a thread pool
+rerun. Both parts of each fold are cached once, then every candidate is fitted and
+scored on the held-out part; fits of all folds run concurrently from a thread pool
 (each fit is itself a distributed MLlib job). Every candidate gets the mean and
 sample standard deviation of its fold accuracies and a rank.
 """
@@ -169,34 +169,37 @@ def cross_validate(
     metrics = [[None] * k for _ in candidates]
     learner = final_stage(estimator)
     before = Pipeline(stages=estimator.getStages()[:-1] if isinstance(estimator, Pipeline) else [])
+    folds = []
     for f in range(k):
         train, test = data.where(F.col(fold_col) != f), data.where(F.col(fold_col) == f)
         if train.isEmpty():
             raise ValueError(f"fold {f}: no training rows; the sample is too small for {k}-fold search")
         prepare = before.fit(train)
         columns = [learner.getFeaturesCol(), label]
-        train, test = (prepare.transform(part).select(*columns).persist(StorageLevel.MEMORY_AND_DISK) for part in (train, test))
-        rows = train.count()
-
-        def run(chain: list[list[int]], train=train, test=test) -> list[tuple[int, float | None]]:
-            out, found, deepest = [], {}, None
-            for group in chain:
-                trees = [next((candidates[i][c] for c in TREE_COUNTS if c in candidates[i]), None) for i in group]
-                # Trees that the last limit did not stop are the same under a higher one.
-                if deepest is None or deepest >= candidates[last]["maxDepth"]:
-                    model, last = learner.fit(train, maps[group[0]]), group[0]
-                    models = {n: model if n in (None, trees[0]) else first_trees(model, n) for n in dict.fromkeys(trees)}
-                    found = dict(zip(models, _accuracies([m.transform(test) for m in models.values()], label)))
-                    deepest = max(tree.depth() for tree in model._java_obj.trees()) if "maxDepth" in candidates[last] else None
-                out += [(i, found[n]) for i, n in zip(group, trees)]
-            return out
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for chain in pool.map(run, shared_fits(candidates, rows)):
-                for i, accuracy in chain:
-                    metrics[i][f] = accuracy
-        train.unpersist()
-        test.unpersist()
+        folds.append([prepare.transform(part).select(*columns).persist(StorageLevel.MEMORY_AND_DISK) for part in (train, test)])
+
+    def run(fold: int, chain: list[list[int]]) -> list[tuple[int, float | None]]:
+        train, test = folds[fold]
+        out, found, deepest = [], {}, None
+        for group in chain:
+            trees = [next((candidates[i][c] for c in TREE_COUNTS if c in candidates[i]), None) for i in group]
+            # Trees that the last limit did not stop are the same under a higher one.
+            if deepest is None or deepest >= candidates[last]["maxDepth"]:
+                model, last = learner.fit(train, maps[group[0]]), group[0]
+                models = {n: model if n in (None, trees[0]) else first_trees(model, n) for n in dict.fromkeys(trees)}
+                found = dict(zip(models, _accuracies([m.transform(test) for m in models.values()], label)))
+                deepest = max(tree.depth() for tree in model._java_obj.trees()) if "maxDepth" in candidates[last] else None
+            out += [(i, found[n]) for i, n in zip(group, trees)]
+        return out
+
+    # Chains of all folds share the pool, so no thread waits for the slowest chain of a fold.
+    tasks = [(f, chain) for f, (train, _) in enumerate(folds) for chain in shared_fits(candidates, train.count())]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for (f, _), chain in zip(tasks, pool.map(run, *zip(*tasks))):
+            for i, accuracy in chain:
+                metrics[i][f] = accuracy
+    for part in (part for fold in folds for part in fold):
+        part.unpersist()
     results = []
     for cand, fold_metrics in zip(candidates, metrics):
         vals = [m for m in fold_metrics if m is not None]

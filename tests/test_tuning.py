@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from tabulon.functions.columns import ROW_KEY
 from tabulon.operators import models, tuning
 
 
@@ -29,3 +30,9 @@ def test_first_trees_are_a_forest_of_their_own(spark):
     short = tuning.first_trees(full, 2)
     assert [t.toDebugString for t in short.trees] == [t.toDebugString for t in full.trees[:2]]
     assert short.transform(rows).count() == 60
+
+
+def test_few_training_rows_are_cached_in_one_task(spark):
+    rows = models.prepare_training(spark.range(20).withColumn(ROW_KEY, F.xxhash64("id")))
+    assert rows.rdd.getNumPartitions() == 1 and rows.count() == 20
+    rows.unpersist()
