@@ -21,6 +21,7 @@ from tabulon.llm.quality import fit_quality_model
 from tabulon.llm.toxicity import fit_toxicity_model
 
 LEAST_QUALITY, MOST_TOXICITY = 0.5, 0.3
+COPY_PERCENT = 80
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Of rows that repeat both doc_id and text, one stays.
     """
-    found = find_near_duplicates(docs)
+    found = find_near_duplicates(docs, percent=COPY_PERCENT)
     kept = found.where(F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("kept_id"))
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
 

@@ -16,6 +16,7 @@ from tabulon.llm.frames import id_and_text, schema_with_id, stored
 from tabulon.llm.shingles import Shingler, mix
 
 # At a similarity of 0.85, five values agree with probability 0.44: all 25 bands differ once in two million pairs.
+# At 0.8 it is once in twenty thousand.
 BANDS, ROWS = 25, 5
 TILE_DOCS, TILE_BYTES = 1024, 16 << 20
 

@@ -36,3 +36,11 @@ def test_stages_of_odd_and_empty_tables(spark, sf001):
 
 def test_run_packs_the_table(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).count() > 0
+
+
+def test_copies_with_four_fifths_in_common_are_dropped(spark, sf001):
+    words = [f"w{i}" for i in range(64)]
+    # Of 60 runs of five words each, 54 are shared: a similarity of 54 / 66, or 0.82.
+    texts = [" ".join(words), " ".join(words[:58] + ["other"] * 6), " ".join(words[:50] + ["third"] * 14)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in drop_copies(spark, docs, sf001).collect()) == [0, 2]
