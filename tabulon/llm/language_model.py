@@ -1,48 +1,47 @@
-"""How likely texts are under a masked character model of the whole corpus.
+"""How likely texts are under a masked byte model of the whole corpus.
 
-Every character is predicted from the two before and the two after it. With 32 classes
-of characters there are at most 2^25 different windows, so the corpus is reduced to exact
-counts of them, however large it is, and a small network learns from these counts.
+Every byte is predicted from the two before and the two after it. The corpus is reduced to
+exact counts of such windows. These stay distributed, and a small network learns from all
+of them: each task trains a copy on its share, and the copies are averaged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm.frames import id_and_text, schema_with_id
+from tabulon.llm.frames import id_and_text, schema_with_id, stored
 
-CLASSES, CLASS_BITS = 32, 5
-GROUP_BYTES = 1 << 20
-# White space, 26 letters, digits, punctuation, other signs, first and following bytes of characters beyond ASCII.
-CLASS_OF_BYTE = bytes(
-    0 if b in b" \t\n\r\f\v" else b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 27 if 48 <= b <= 57
-    else 28 if b in b".,;:!?'\"()-" else 29 if b < 128 else 31 if b < 192 else 30
-    for b in range(256)
-)
-MARGIN = b"  "
+SIDE = 2
+PLACES = [p for p in range(2 * SIDE + 1) if p != SIDE]
+MARGIN = b" " * SIDE
+GROUP_BYTES = 4 << 20
+MOST_HELD = 1 << 22
+SHARE_WINDOWS = 1 << 17
+HIDDEN, BATCH, ROUNDS, LEAST_STEPS = 64, 1024, 3, 500
 
 
 def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """One number per character, its context in the upper and its own class in the lower bits; and where each text starts.
+    """One number per byte, made of the byte itself and then its neighbours from left to right; and where each text starts.
 
-    Texts are set in white space. An empty text is one blank.
+    Texts are set in blanks. An empty text is one blank.
     """
     texts = [t or b" " for t in texts]
-    line = np.frombuffer((MARGIN + MARGIN.join(texts) + MARGIN).translate(CLASS_OF_BYTE), np.uint8).astype(np.int32)
-    codes = np.zeros(len(line) - 4, np.int32)
-    for part in (line[:-4], line[1:-3], line[3:-1], line[4:], line[2:-2]):
-        codes = codes << CLASS_BITS | part
+    line = np.frombuffer(MARGIN + MARGIN.join(texts) + MARGIN, np.uint8)
+    size = len(line) - 2 * SIDE
+    codes = line[SIDE : SIDE + size].astype(np.int64)
+    for place in PLACES:
+        codes <<= 8
+        codes |= line[place : place + size]
     lengths = np.array([len(t) for t in texts])
-    starts = np.concatenate([[0], np.cumsum(lengths + len(MARGIN))[:-1]])
-    between = np.ones(len(codes), bool)
-    between[(starts[1:, None] - [1, 2]).ravel()] = False
+    starts = np.concatenate([[0], np.cumsum(lengths + SIDE)[:-1]])
+    between = np.ones(size, bool)
+    between[(starts[1:, None] - np.arange(1, SIDE + 1)).ravel()] = False
     return codes[between], np.concatenate([[0], np.cumsum(lengths)[:-1]])
 
 
@@ -59,100 +58,153 @@ def groups(texts: list[bytes | None]) -> Iterator[list[bytes]]:
 
 
 def window_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``window`` and ``count`` over all characters of all texts. Tasks add up their own before anything is shuffled."""
+    """``window`` and ``count`` over all bytes of all texts. Tasks add up their own before anything is shuffled."""
 
     def merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         codes, where = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
         return codes, np.bincount(where, np.concatenate([n for _, n in parts]), len(codes)).astype(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batch_of = lambda part: pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in part], ["window", "count"])
         parts: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             for group in groups(batch.column(1).to_pylist()):
                 parts.append(np.unique(windows(group)[0], return_counts=True))
-                if len(parts) > 16:
+                if sum(len(codes) for codes, _ in parts) > MOST_HELD:
                     parts = [merge(parts)]
+                    if len(parts[0][0]) > MOST_HELD // 2:
+                        yield batch_of(parts.pop())
         if parts:
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(merge(parts), (pa.int32(), pa.int64()))], ["window", "count"])
+            yield batch_of(merge(parts))
 
     rows = id_and_text(docs, F.lit(0), text_col)
-    return rows.mapInArrow(count, "window int, count long").groupBy("window").agg(F.sum("count").alias("count"))
+    return rows.mapInArrow(count, "window long, count long").groupBy("window").agg(F.sum("count").alias("count"))
 
 
 @dataclass
 class WindowNetwork:
-    """Class of a character from those around it: one hidden layer over the four neighbours, and a soft maximum."""
+    """A byte from those around it: one hidden layer over the neighbours, and a soft maximum over all 256 bytes."""
 
-    neighbours: np.ndarray  # place, class, hidden unit
+    neighbours: np.ndarray  # place, byte, hidden unit
     hidden_bias: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
 
-    def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k != "table"}
+    @classmethod
+    def untrained(cls, hidden: int = HIDDEN, seed: int = 0) -> WindowNetwork:
+        rng = np.random.default_rng(seed)
+        small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
+        return cls(small(len(PLACES), 256, hidden), np.zeros(hidden, np.float32), small(hidden, 256), np.zeros(256, np.float32))
 
-    @staticmethod
-    def split(contexts: np.ndarray) -> list[np.ndarray]:
-        return [contexts >> (CLASS_BITS * k) & (CLASSES - 1) for k in (3, 2, 1, 0)]
+    def flat(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in astuple(self)])
+
+    def filled(self, flat: np.ndarray) -> WindowNetwork:
+        """A network of this shape with the weights of ``flat``."""
+        shapes = [w.shape for w in astuple(self)]
+        parts = np.split(flat.astype(np.float32), np.cumsum([np.prod(s) for s in shapes])[:-1])
+        return WindowNetwork(*[part.reshape(shape) for part, shape in zip(parts, shapes)])
 
-    def forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and log-probabilities of all classes for each context."""
-        hidden = np.tanh(sum(self.neighbours[p][c] for p, c in enumerate(self.split(contexts))) + self.hidden_bias)
+    @staticmethod
+    def split(codes: np.ndarray) -> list[np.ndarray]:
+        """The neighbours from left to right."""
+        return [(codes >> 8 * k & 255).astype(np.uint8) for k in reversed(range(len(PLACES)))]
+
+    def forward(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hidden layer and log-probabilities of all bytes in the middle of each window."""
+        hidden = self.hidden_bias + self.neighbours[0][(places := self.split(codes))[0]]
+        for weights, place in zip(self.neighbours[1:], places[1:]):
+            hidden += weights[place]
+        np.tanh(hidden, out=hidden)
         logits = hidden @ self.output + self.output_bias
         logits -= logits.max(axis=1, keepdims=True)
-        return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-    @cached_property
-    def table(self) -> np.ndarray:
-        """Log-probability of every window; a Python worker works it out once."""
-        out = np.empty((CLASSES**4, CLASSES), np.float16)
-        for start in range(0, len(out), 1 << 15):
-            out[start : start + (1 << 15)] = self.forward(np.arange(start, start + (1 << 15)))[1]
-        return out.ravel()
+        logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        return hidden, logits
 
     def log_likelihoods(self, texts: list[bytes]) -> np.ndarray:
-        """Sum over the characters of each text."""
+        """Sum over the bytes of each text. Windows that occur again are worked out once."""
         codes, starts = windows(texts)
-        return np.add.reduceat(self.table[codes].astype(np.float64), starts)
+        distinct, where = np.unique(codes, return_inverse=True)
+        logs = np.empty(len(distinct))
+        for start in range(0, len(distinct), BATCH):
+            some = distinct[start : start + BATCH]
+            logs[start : start + BATCH] = self.forward(some)[1][np.arange(len(some)), some >> 8 * len(PLACES)]
+        return np.add.reduceat(logs[where], starts)
 
 
-def train(codes: np.ndarray, counts: np.ndarray, hidden: int = 64, steps: int = 1500, batch: int = 2048, seed: int = 0) -> WindowNetwork:
-    """Adam on contexts drawn as often as they occur, each with its full distribution of characters."""
-    rng = np.random.default_rng(seed)
-    small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-    network = WindowNetwork(small(4, CLASSES, hidden), np.zeros(hidden, np.float32), small(hidden, CLASSES), np.zeros(CLASSES, np.float32))
-    if not len(codes):
-        return network
-    order = np.argsort(codes)
-    codes, counts = codes[order], counts[order].astype(float)
-    contexts, first = np.unique(codes >> CLASS_BITS, return_index=True)
-    last, totals = np.append(first[1:], len(codes)), np.add.reduceat(counts, first)
-    upto = np.cumsum(totals)
-    weights = [network.neighbours, network.hidden_bias, network.output, network.output_bias]
+def dealt(counts: np.ndarray, passes: int, rng: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of (places in ``counts``, weights)."""
+    upto = np.cumsum(counts)
+    for _ in range(LEAST_STEPS):
+        yield np.searchsorted(upto, rng.random(BATCH) * upto[-1], side="right").clip(max=len(counts) - 1), np.full(BATCH, 1 / BATCH, np.float32)
+
+
+def train(network: WindowNetwork, codes: np.ndarray, counts: np.ndarray, passes: int = 1, begun: float = 0.0, ended: float = 1.0) -> WindowNetwork:
+    """Adam from the weights of ``network`` on. ``begun`` and ``ended`` are shares of the whole training, over which steps get smaller."""
+    weights = astuple(network)
+    network = WindowNetwork(*weights)
     means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    for step in range(1, steps + 1):
-        drawn = np.searchsorted(upto, rng.random(batch) * upto[-1], side="right").clip(max=len(contexts) - 1)
-        sizes = last[drawn] - first[drawn]
-        rows = np.repeat(np.arange(batch), sizes)
-        cells = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(first[drawn], sizes)
-        target = np.zeros((batch, CLASSES), np.float32)
-        target[rows, codes[cells] & (CLASSES - 1)] = counts[cells] / totals[drawn][rows]
-        layer, logs = network.forward(contexts[drawn])
-        error = (np.exp(logs) - target) / batch
+    order = np.argsort(codes)
+    codes, counts = codes[order], counts[order]
+    batches = list(dealt(counts, passes, np.random.default_rng(int(codes[0]) & 0xFFFF)))
+    for step, (drawn, shares) in enumerate(batches, 1):
+        some = codes[drawn]
+        layer, error = network.forward(some)
+        np.exp(error, out=error)
+        error[np.arange(len(some)), some >> 8 * len(PLACES)] -= 1
+        error *= shares[:, None]
         back = (error @ network.output.T) * (1 - layer**2)
-        inputs = np.stack([np.eye(CLASSES, dtype=np.float32)[c].T @ back for c in network.split(contexts[drawn])])
-        rate = 0.01 * (1 - step / (steps + 1))
+        inputs = np.zeros_like(network.neighbours)
+        for slope, place in zip(inputs, network.split(some)):
+            by_byte = np.argsort(place, kind="stable")
+            first = np.flatnonzero(np.diff(place[by_byte].astype(int), prepend=-1))
+            slope[place[by_byte[first]]] = np.add.reduceat(back[by_byte], first, axis=0)
+        rate = 0.01 * (1 - begun - (ended - begun) * step / (len(batches) + 1))
         for weight, mean, square, slope in zip(weights, means, squares, (inputs, back.sum(axis=0), layer.T @ error, error.sum(axis=0))):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
-            weight -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            weight -= rate / (1 - 0.9**step) * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return network
 
 
 def fit_language_model(docs: DataFrame, text_col: str = "text") -> WindowNetwork:
-    """A network trained on every character of ``docs``. The Spark driver receives at most 2^25 counts."""
-    table = window_counts(docs, text_col).toArrow()
-    return train(table.column("window").to_numpy(), table.column("count").to_numpy())
+    """A network trained on the windows of ``docs``.
+
+    The number of shares grows with the number of distinct windows. Copies of the network
+    are added up in tasks first, so the Spark driver receives about the square root of that many.
+    """
+    spark = docs.sparkSession
+    counted = stored(window_counts(docs, text_col), "windows")
+    network, distinct = WindowNetwork.untrained(), counted.count()
+    if not distinct:
+        return network
+    shares = -(-distinct // SHARE_WINDOWS)
+    passes = int(np.ceil(LEAST_STEPS / max(1, distinct / shares / BATCH)))
+    branches = int(np.ceil(np.sqrt(shares)))
+    kinds = "branch int, total double, weights binary"
+
+    def row(branch: int, total: float, flat: np.ndarray) -> pa.Table:
+        return pa.table({"branch": pa.array([branch], pa.int32()), "total": [total], "weights": pa.array([flat.astype(np.float64).tobytes()], pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        flat = sum(np.frombuffer(w.as_py()) for w in table.column("weights"))
+        return row(table.column("branch")[0].as_py(), sum(table.column("total").to_pylist()), flat)
+
+    for k in range(ROUNDS):
+        shipped = spark.sparkContext.broadcast(network)
+
+        def learn(batches: Iterator[pa.RecordBatch], k: int = k, shipped=shipped) -> Iterator[pa.RecordBatch]:
+            own = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]
+            if own:
+                codes, counts = (np.concatenate(x) for x in zip(*own))
+                total = float(counts.sum())
+                learnt = train(shipped.value, codes, counts, passes, k / ROUNDS, (k + 1) / ROUNDS)
+                yield from row(int(codes.min() % branches), total, learnt.flat() * total).to_batches()
+
+        sums = counted.repartition(shares).mapInArrow(learn, kinds).groupBy("branch").applyInArrow(add, kinds).toArrow()
+        whole = add(sums)
+        network = network.filled(np.frombuffer(whole.column("weights")[0].as_py()) / whole.column("total")[0].as_py())
+    return network
 
 
 def score_likelihood(docs: DataFrame, model: WindowNetwork, id_col: str | Column = "doc_id", text_col: str = "text") -> DataFrame:

@@ -5,16 +5,12 @@ from collections import Counter
 
 import numpy as np
 
-from tabulon.llm.language_model import CLASS_OF_BYTE, fit_language_model, score_likelihood, window_counts, windows
-
-
-def classes(text: str | None) -> list[int]:
-    return [0, 0, *(text or " ").encode().translate(CLASS_OF_BYTE), 0, 0]
+from tabulon.llm.language_model import fit_language_model, score_likelihood, window_counts, windows
 
 
 def by_hand(text: str | None) -> list[int]:
-    c = classes(text)
-    return [((((c[i - 2] * 32 + c[i - 1]) * 32 + c[i + 1]) * 32 + c[i + 2]) * 32 + c[i]) for i in range(2, len(c) - 2)]
+    c = b"  " + (text or " ").encode() + b"  "
+    return [int.from_bytes([c[i], c[i - 2], c[i - 1], c[i + 1], c[i + 2]]) for i in range(2, len(c) - 2)]
 
 
 def test_windows_and_counts_of_odd_texts(spark):
@@ -32,19 +28,30 @@ def test_model_prefers_text_like_its_corpus(spark):
     prose = lambda: " ".join(rng.choices(words, k=40))
     docs = spark.createDataFrame([(i, prose()) for i in range(400)], "doc_id long, text string")
     model = fit_language_model(docs)
-    for context in (0, 12345, 1048575):
-        assert abs(np.exp(model.table[context * 32 : context * 32 + 32].astype(float)).sum() - 1) < 0.02
+    assert np.allclose(np.exp(model.forward(np.array([0, 12345, (1 << 40) - 1]))[1].astype(float)).sum(axis=1), 1, atol=0.001)
     fresh = [prose() for _ in range(50)]
     mixed = ["".join(rng.sample(t, len(t))) for t in fresh]
     tests = spark.createDataFrame([*enumerate(fresh + mixed), (200, None), (201, ""), (None, "a")], "doc_id long, text string")
     got = {r["id"]: r for r in score_likelihood(tests, model).collect()}
     assert all(got[i]["perplexity"] < got[50 + i]["perplexity"] for i in range(50))
     codes = np.array(by_hand(fresh[0]))
-    direct = model.forward(codes >> 5)[1][np.arange(len(codes)), codes & 31].sum()
+    direct = model.forward(codes)[1][np.arange(len(codes)), codes >> 32].sum()
     assert abs(got[0]["log_likelihood"] - direct) < 0.01 * abs(direct) and got[0]["n_symbols"] == len(fresh[0])
     assert got[200][1:] == got[201][1:] == (0, 0.0, None)
 
 
+def test_letters_beyond_ascii_digits_and_case_are_told_apart(spark):
+    rng = random.Random(8)
+    for consonants, vowels in (("бвгдклмнрст", "аеиоу"), ("BDKLMN", "aeiou"), ("13579", "02468")):
+        words = ["".join(rng.choice(consonants) + rng.choice(vowels) for _ in range(rng.randint(2, 4))) for _ in range(100)]
+        prose = lambda: " ".join(rng.choices(words, k=40))
+        model = fit_language_model(spark.createDataFrame([(i, prose()) for i in range(200)], "doc_id long, text string"))
+        fresh = [prose() for _ in range(20)]
+        turned = [" ".join(w[::-1] for w in t.split(" ")) for t in fresh]
+        scores = model.log_likelihoods([t.encode() for t in fresh + turned])
+        assert (scores[:20] > scores[20:]).all()
+
+
 def test_empty_corpus(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert score_likelihood(docs, fit_language_model(docs)).count() == 0
