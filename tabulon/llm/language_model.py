@@ -133,10 +133,19 @@ class WindowNetwork:
 
 
 def dealt(counts: np.ndarray, passes: int, rng: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of (places in ``counts``, weights)."""
-    upto = np.cumsum(counts)
-    for _ in range(LEAST_STEPS):
-        yield np.searchsorted(upto, rng.random(BATCH) * upto[-1], side="right").clip(max=len(counts) - 1), np.full(BATCH, 1 / BATCH, np.float32)
+    """Batches of (places in ``counts``, weights) in which every window has its count as weight in each pass.
+
+    Very frequent windows are dealt several times with a part of their weight, so that none rules a batch.
+    """
+    times = np.ceil(counts / counts.mean()).astype(np.int64)
+    places = np.repeat(np.arange(len(counts)), times)
+    weights = (counts / times)[places]
+    weights = (weights / (weights.mean() * min(BATCH, len(weights)))).astype(np.float32)
+    for _ in range(passes):
+        order = rng.permutation(len(places))
+        for start in range(0, len(order), BATCH):
+            some = order[start : start + BATCH]
+            yield places[some], weights[some]
 
 
 def train(network: WindowNetwork, codes: np.ndarray, counts: np.ndarray, passes: int = 1, begun: float = 0.0, ended: float = 1.0) -> WindowNetwork:
@@ -146,7 +155,7 @@ def train(network: WindowNetwork, codes: np.ndarray, counts: np.ndarray, passes:
     means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     order = np.argsort(codes)
     codes, counts = codes[order], counts[order]
-    batches = list(dealt(counts, passes, np.random.default_rng(int(codes[0]) & 0xFFFF)))
+    batches = list(dealt(counts, passes, np.random.default_rng(len(codes))))
     for step, (drawn, shares) in enumerate(batches, 1):
         some = codes[drawn]
         layer, error = network.forward(some)

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from tabulon.llm.language_model import fit_language_model, score_likelihood, window_counts, windows
+from tabulon.llm.language_model import dealt, fit_language_model, score_likelihood, window_counts, windows
 
 
 def by_hand(text: str | None) -> list[int]:
@@ -52,6 +52,14 @@ def test_letters_beyond_ascii_digits_and_case_are_told_apart(spark):
         assert (scores[:20] > scores[20:]).all()
 
 
+def test_every_window_is_learnt_as_often_as_it_occurs():
+    counts = np.array([1] * 5000 + [100_000, 7])
+    learnt = np.zeros(len(counts))
+    for places, weights in dealt(counts, 2, np.random.default_rng(0)):
+        np.add.at(learnt, places, weights)
+    assert np.allclose(learnt / learnt.sum(), counts / counts.sum(), rtol=1e-3)
+
+
 def test_empty_corpus(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert score_likelihood(docs, fit_language_model(docs)).count() == 0
