@@ -19,6 +19,7 @@ from tabulon.llm.shingles import Shingler, mix
 # At 0.8 it is once in twenty thousand.
 BANDS, ROWS = 25, 5
 TILE_DOCS, TILE_BYTES = 1024, 16 << 20
+MARKS = 1 << 13
 
 
 class OnePermutation:
@@ -58,6 +59,13 @@ def set_key(hashes: np.ndarray) -> bytes:
     return hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
 
 
+def marked(hashes: np.ndarray) -> np.ndarray:
+    """A bitmap with one of ``MARKS`` places set for each shingle."""
+    places = np.zeros(MARKS, bool)
+    places[hashes & np.uint64(MARKS - 1)] = True
+    return np.packbits(places).view(np.uint64)
+
+
 def sign_documents(rows: DataFrame, words: int) -> DataFrame:
     """Size, key and band keys of the shingle set of each row; no key without shingles."""
     names = ["id", "n_shingles", "n_bytes", "set_key", "bands"]
@@ -89,8 +97,8 @@ def link_within(texts: list[bytes], keys: list[bytes], sides: list[int], words:
     sizes = np.array([len(s) for s in sets])
     signatures = np.array([minhash.signature(s) for s in sets])
     side = np.array(sides)
-    # Four standard deviations below the threshold: an estimate lower than this is no link.
-    least = percent / 100 - 4 * np.sqrt(percent / 100 * (1 - percent / 100) / minhash.bins)
+    marks = np.array([marked(s) for s in sets])
+    unmarked = sizes - np.bitwise_count(marks).sum(axis=1, dtype=np.int64)
     root = list(range(len(sets)))
 
     def find(i: int) -> int:
@@ -106,7 +114,9 @@ def link_within(texts: list[bytes], keys: list[bytes], sides: list[int], words:
             near &= side[i + 1 :] != side[i]
         others = np.flatnonzero(near) + i + 1
         agree = (signatures[others] == signatures[i]).mean(axis=1)
-        keep = agree >= least
+        # A set shares at most its shingles without a mark of their own and one for each mark in common: an exact bound.
+        shared = np.minimum(unmarked[i], unmarked[others]) + np.bitwise_count(marks[others] & marks[i]).sum(axis=1, dtype=np.int64)
+        keep = 100 * shared >= percent * (sizes[i] + sizes[others] - shared)
         found.append(np.column_stack([agree[keep], np.full(keep.sum(), i), others[keep]]))
     pairs = np.concatenate(found) if found else np.zeros((0, 3))
     for _, i, j in pairs[np.argsort(-pairs[:, 0], kind="stable")]:

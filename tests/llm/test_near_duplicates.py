@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tabulon.llm.components import connected_components
-from tabulon.llm.minhash import OnePermutation, find_near_duplicates
+from tabulon.llm.minhash import OnePermutation, find_near_duplicates, link_within
 from tabulon.llm.shingles import Shingler, mix
 
 
@@ -57,6 +57,14 @@ def test_signatures_agree_as_often_as_sets_are_similar(size):
     assert abs(np.mean(agree) - (size - size // 3) / size) < 0.05
 
 
+def test_links_do_not_depend_on_estimates(monkeypatch):
+    rng = np.random.default_rng(2)
+    monkeypatch.setattr(OnePermutation, "signature", lambda self, hashes: rng.integers(0, 1 << 62, self.bins, np.uint64))
+    words = [f"w{i}" for i in range(104)]
+    texts = [" ".join(w).encode() for w in (words, words[:-5] + ["x"] * 5, words[:-20] + ["y"] * 20)]
+    assert link_within(texts, [b"a", b"b", b"c"], [0, 0, 0], 5, 85) == [b"a", b"a", b"c"]
+
+
 @pytest.mark.parametrize("tile_docs", [1000, 15])
 def test_links_equal_brute_force(spark, tile_docs):
     rng = random.Random(4)
