@@ -2,12 +2,14 @@
 
 Two words are similar if they share subsequences of three letters; every letter skipped
 makes a subsequence count less. An insult with inserted or missing letters so stays close
-to its usual form. A support vector machine over the similarities to landmark words judges
+to its usual form. Signs within words are skipped altogether and letters that stand alone
+are joined, so spelling a word out does not change it. A support vector machine over the similarities to landmark words judges
 single words, and a text is as toxic as its most toxic word.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -22,7 +24,7 @@ LANDMARKS = 200
 COMMON_WORDS = 1000
 OPENING = 5
 LEAST_TEXTS = 5
-INSERTED = b"-.*_xehn"
+INSERTED = b"xehn"
 GROUP_BYTES = 1 << 19
 GAP_WEIGHT = 0.5
 # Letters count from the lower-case alphabet, digits are one symbol, other scripts share four. The rest, signs too, is only a gap.
@@ -35,6 +37,29 @@ STEPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 TRIPLES = 1 << 15
 
 
+NO_LETTERS = bytes(b for b in range(128) if not SYMBOLS[b] and not bytes([b]).isspace())
+WIDE_BLANKS = re.compile(rb"\xc2\xa0|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe3\x80\x80")
+# Latin signs, accents of their own, punctuation and symbols, byte order and variation marks, pictures.
+WIDE_SIGNS = re.compile(rb"\xc2[\x80-\xbf]|\xcc[\x80-\xbf]|\xcd[\x80-\xaf]|\xe2[\x80-\xaf][\x80-\xbf]|\xef\xb8[\x80-\x8f]|\xef\xbb\xbf|\xf0\x9f[\x80-\xbf]{2}")
+LETTER = rb"(?:[^\s\x80-\xff]|[\xc0-\xff][\x80-\xbf]+)"
+SPELLED_OUT = re.compile(rb"(?<!\S)" + LETTER + rb"(?:\s+" + LETTER + rb")+(?!\S)")
+# Length and distance of the pieces in which a long run of single letters is judged, as it may hold several words.
+PIECES = [(6, 1), (12, 3)]
+
+
+def joined(run: re.Match) -> bytes:
+    """The word that single letters spell, and its pieces if it is long."""
+    word = b"".join(run[0].split())
+    return b" ".join([word, *(word[i : i + size] for size, step in PIECES if len(word) > size for i in range(0, len(word) - size + step, step))])
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """Lower-case words without signs; a text without letters is a lone full stop."""
+    if not text.isascii():
+        text = WIDE_SIGNS.sub(b"", WIDE_BLANKS.sub(b" ", text))
+    return SPELLED_OUT.sub(joined, text.lower().translate(None, NO_LETTERS)).split() or [b"."]
+
+
 def subsequences(data: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, float]]:
     """(first letter's place, number of the three letters, weight) of the subsequences within words, for each pair of steps."""
     symbols = SYMBOLS[data]
@@ -80,7 +105,7 @@ class ToxicityModel:
 
     def most_toxic(self, texts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
         """Margin and spelling of the most toxic word of each text; one without words counts as a lone full stop."""
-        lines = [text.lower().split() or [b"."] for text in texts]
+        lines = [words_of(text) for text in texts]
         words = [word for line in lines for word in line]
         margins = word_margins(np.frombuffer(b" ".join(words) + b" ", np.uint8), self.table)
         starts = np.cumsum([0, *map(len, lines)])
@@ -123,7 +148,7 @@ def fit_table(toxic: list[bytes], clean: list[bytes], landmarks: int, seed: int
 
 
 def inserted(word: bytes, rng: np.random.Generator) -> bytes:
-    """The word with a sign or letter put in at a random place."""
+    """The word with a letter put in at a random place."""
     at = int(rng.integers(1, max(2, len(word))))
     return word[:at] + INSERTED[int(rng.integers(len(INSERTED)))].to_bytes() + word[at:]
 
@@ -133,7 +158,7 @@ class LabelledWords:
 
     def __init__(self, texts: list[bytes], labels: np.ndarray):
         numbers: dict[bytes, int] = {}
-        self.lines = [sorted({numbers.setdefault(w, len(numbers)) for w in text.lower().split() or [b"."]}) for text in texts]
+        self.lines = [sorted({numbers.setdefault(w, len(numbers)) for w in words_of(text)}) for text in texts]
         self.words, self.labels = list(numbers), labels
         self.flat, self.starts = np.concatenate(self.lines), np.cumsum([0, *map(len, self.lines[:-1])])
 
@@ -164,7 +189,7 @@ def fit_words(texts: list[bytes], labels: np.ndarray, landmarks: int, rounds: in
 
     These are the most toxic word of each toxic text, if it stands out from those of the
     other texts, and of each other text, which is a mistake to be mended. Toxic words are
-    also learnt with a character put in. The round that tells the texts apart best counts.
+    also learnt with a letter put in. The round that tells the texts apart best counts.
     """
     known, rng = LabelledWords(texts, labels), np.random.default_rng(1)
     guessed, clean = known.first_guess()

@@ -50,6 +50,18 @@ def test_toxicity_on_held_out_texts_and_changed_spellings():
     assert agreement(model, changed, np.ones(20, bool), cut=0.3) >= 0.75
 
 
+def test_toxicity_of_words_spelled_out():
+    # Insults made up for the test, with signs or blanks between all letters.
+    texts = [toxic_text(INSULTS[i % 3]) if i % 3 == 0 or i % 7 == 0 else " ".join(prose(60)) for i in range(600)]
+    labels = np.array([any(w in t for w in INSULTS) for t in texts])
+    model = fit_toxicity([t.encode() for t in texts], labels.astype(int))
+    for between in ("-", "--", " ", " * ", "\u00b7", "\u200b", "\u00a0"):
+        changed = [toxic_text(between.join(w)) for w in INSULTS for _ in range(5)]
+        assert agreement(model, changed, np.ones(15, bool), cut=0.3) >= 0.9
+    spelled = [" ".join("".join(prose(2) + [w] + prose(2))) for w in INSULTS for _ in range(5)]
+    assert agreement(model, spelled, np.ones(15, bool), cut=0.3) >= 0.8
+
+
 def test_kernel_counts_gapped_subsequences():
     same, gapped, other = vectors([b"abc", b"a-b-c", b"xyz"])
     assert same @ gapped > 0 and same @ other == 0 and same @ same > same @ gapped
