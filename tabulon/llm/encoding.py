@@ -20,7 +20,8 @@ import regex
 _WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 # White space as Unicode defines it; Python's own \s has four control characters more.
 _SPACE = "\t-\r \x85\xa0  -     　"
-_GAP = re.compile(f"[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])")
+# A match starts where its run starts, so a long run is tried once, not from each of its characters.
+_GAP = re.compile(f"(?<![{_SPACE}])[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])")
 # Between a letter and a following word or sign, a match of `_WORDS` always ends.
 _SAFE_CUT = regex.compile(r"(?<=\p{L})(?= \p{L}|[^\s\p{L}\p{N}'])")
 
@@ -46,6 +47,10 @@ class Encoder:
     """Ids of whole texts, without added begin, end or other special tokens."""
 
     def encode(self, text: str) -> list[int]:
+        return self.encode_batch([text])[0]
+
+    def encode_batch(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each text, worked out in one call of the library."""
         raise NotImplementedError
 
     def pieces(self, text: str, most: int) -> Iterator[str]:
@@ -61,8 +66,8 @@ class LibraryEncoder(Encoder):
 
         self._tokenizer = Tokenizer.from_str(content.decode("utf-8"))
 
-    def encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def encode_batch(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
 class SentencePieceEncoder(Encoder):
@@ -71,8 +76,8 @@ class SentencePieceEncoder(Encoder):
 
         self._processor = SentencePieceProcessor(model_proto=content)
 
-    def encode(self, text: str) -> list[int]:
-        return self._processor.encode(text)
+    def encode_batch(self, texts: list[str]) -> list[list[int]]:
+        return self._processor.encode(texts, num_threads=1)
 
 
 def byte_of_character() -> dict[str, int]:
@@ -116,17 +121,25 @@ class ByteLevelEncoder(Encoder):
     def _between_special(self, text: str) -> list[str]:
         return self._split.split(text) if self._split else [text]
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for part in self._between_special(text):
+    def encode_batch(self, texts: list[str]) -> list[list[int]]:
+        ids: list[list[int]] = [[] for _ in texts]
+        owners, parts = [], []
+        for i, text in enumerate(texts):
+            for between in self._between_special(text):
+                start = 0
+                if between not in self._special:
+                    for gap in _GAP.finditer(between):
+                        owners.append(i)
+                        parts.append(between[start : gap.end()])
+                        start = gap.end()
+                owners.append(i)
+                parts.append(between[start:] if start else between)
+        plain = iter(self._encoding.encode_ordinary_batch([p for p in parts if p not in self._special], num_threads=1))
+        for i, part in zip(owners, parts):
             if part in self._special:
-                ids.append(self._special[part])
-                continue
-            start = 0
-            for gap in _GAP.finditer(part):
-                ids += self._encoding.encode_ordinary(part[start : gap.end()])
-                start = gap.end()
-            ids += self._encoding.encode_ordinary(part[start:] if start else part)
+                ids[i].append(self._special[part])
+            else:
+                ids[i] += next(plain)
         return ids
 
     def pieces(self, text: str, most: int) -> Iterator[str]:
