@@ -46,7 +46,7 @@ from tabulon.schemas import (
 from tabulon.session import job_path
 from tabulon.sources.ingest import ingest_by_name
 from tabulon.sources.staging import model_or_fit, stored_or_build
-from tabulon.sources.tables import read_table, table_path, table_version
+from tabulon.sources.tables import csv_path, read_table, table_path, table_version
 
 TABLE = "vehicle_claims"
 DEFAULT_SEED = 42
@@ -98,6 +98,15 @@ def claims_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_by_name(spark, source, CLAIMS_SCHEMA, job_path(spark, "claims_ingest", source))
 
 
+def claims_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same from ``vehicle_claims.csv``: CSV with a header, columns in any order.
+
+    A missing column or malformed field fails the job, and the table stored before stays.
+    """
+    source = csv_path(data_dir, TABLE)
+    return ingest_by_name(spark, source, CLAIMS_SCHEMA, job_path(spark, "claims_csv_ingest", source), fmt="csv")
+
+
 def claims_nullify_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every string value exactly '?' becomes NULL; nothing else changes."""
     return clean.nullify_sentinels(claims(spark, data_dir))

@@ -35,7 +35,7 @@ from tabulon.schemas import (
 from tabulon.session import job_path
 from tabulon.sources.ingest import ingest_by_position
 from tabulon.sources.staging import model_or_fit, save_model, stored_or_build
-from tabulon.sources.tables import read_table, table_path, table_version
+from tabulon.sources.tables import csv_path, read_table, table_path, table_version
 
 TABLE = "collisions"
 DEFAULT_SEED = 42
@@ -80,6 +80,16 @@ def signal_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_by_position(spark, source, EVENT_SCHEMA, names, target)
 
 
+def signal_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same from ``collisions.csv``: CSV without a header, compressed or not, columns in table order.
+
+    One malformed line fails the job, and the table stored before stays.
+    """
+    source = csv_path(data_dir, TABLE)
+    names = [EVENT_ID, EVENT_LABEL] + EVENT_FEATURE_DISPLAY_NAMES
+    return ingest_by_position(spark, source, EVENT_SCHEMA, names, job_path(spark, "signal_csv_ingest", source), fmt="csv")
+
+
 def signal_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL and NaN counts of every event column in one pass."""
     return profile.null_counts(events(spark, data_dir), with_nan=True)

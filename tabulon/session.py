@@ -68,6 +68,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders directly inside ``path``; none if it does not exist."""
+    fs, hpath = _hadoop_path(spark, path)
+    return [f"{path}/{s.getPath().getName()}" for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker is present)."""
     return path_exists(spark, f"{path}/_SUCCESS")

@@ -8,31 +8,60 @@ fails before writing anything when a column is missing or has another type.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.schemas import normalise_name
+from tabulon.sources.staging import publish
 
 
 class SchemaMismatch(ValueError):
     """The export does not match the declared schema; nothing was written."""
 
 
+# An unquoted empty field is NULL and "" an empty string; no field is equal to this stand-in for NULL.
+CSV_OPTIONS = {"mode": "FAILFAST", "escape": '"', "nullValue": "\0", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def typed_field(column: Column, field: T.StructField) -> Column:
+    """A text field as the declared type. One that does not fit fails the job instead of becoming NULL."""
+    if isinstance(field.dataType, T.StringType):
+        return column.alias(field.name)
+    # Java reads "1d" and "1f" as numbers too.
+    value = F.when(~column.rlike("[0-9.][dDfF]$"), column.try_cast(field.dataType))
+    problem = F.concat(F.lit(f"column {field.name} is no {field.dataType.simpleString()}: "), column)
+    return F.when(column.isNull() | value.isNotNull(), value).otherwise(F.raise_error(problem).cast(field.dataType)).alias(field.name)
+
+
+def _as_text(names: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])
+
+
 def read_csv_headerless(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """CSV without a header, typed by position from ``schema`` (no inference pass)."""
-    return spark.read.schema(schema).option("header", "false").option("mode", "FAILFAST").csv(path)
+    """CSV without a header, typed by position from ``schema`` (no inference pass); a record is one line.
+
+    A line with another number of fields, a blank one included, or a field that does not fit fails the job.
+    """
+    fields = F.from_csv("value", _as_text([f"c{i}" for i in range(len(schema))]).simpleString()[7:-1].replace(":", " "), CSV_OPTIONS)
+    rows = spark.read.text(path).select(fields.alias("r"))
+    return rows.select([typed_field(F.col(f"r.c{i}"), f) for i, f in enumerate(schema.fields)])
 
 
 def read_csv_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """CSV with a header line; columns are matched by the header names, typed by ``schema``."""
-    header = spark.read.option("header", "true").csv(path).columns
+    """CSV with a header line; columns are matched by the header names, typed by ``schema``.
+
+    The order of columns does not matter; all files of a folder share it. Quoted fields may hold
+    line breaks, so a file is read by one task.
+    """
+    header = spark.read.options(**CSV_OPTIONS).option("header", "true").csv(path).columns
     missing = [f.name for f in schema.fields if f.name not in header]
     if missing:
         raise SchemaMismatch(f"declared columns missing from the header: {missing}")
-    # Read every column as text, then cast by name: order in the file does not matter.
-    raw = spark.read.option("header", "true").option("mode", "FAILFAST").csv(path)
-    return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    # enforceSchema=false compares every file's header with the first one.
+    raw = spark.read.options(**CSV_OPTIONS).options(header="true", multiLine="true", enforceSchema="false").schema(_as_text(header)).csv(path)
+    return raw.select([typed_field(F.col(f"`{f.name}`"), f) for f in schema.fields])
 
 
 def _read_any(spark: SparkSession, path: str, fmt: str) -> DataFrame:
@@ -84,7 +113,7 @@ def ingest_by_position(
     """Validate ``source`` by position, name its columns from ``names`` and store it at ``target``.
 
     Names are normalised (lower case, spaces to underscores, hyphens dropped).
-    Values are copied unchanged; the stored table replaces earlier output.
+    Values are copied unchanged. The stored table replaces earlier output once it is complete.
     """
     if fmt == "csv":
         df = read_csv_headerless(spark, source, declared)
@@ -92,8 +121,7 @@ def ingest_by_position(
         df = _read_any(spark, source, fmt)
         validate_by_position(df.schema, declared)
     df = df.toDF(*[normalise_name(n) for n in names])
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return publish(df, target)
 
 
 def ingest_by_name(
@@ -115,5 +143,4 @@ def ingest_by_name(
         df = _read_any(spark, source, fmt)
         validate_by_name(df.schema, declared, forbidden)
         df = df.select([f.name for f in declared.fields])
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return publish(df, target)

@@ -8,12 +8,35 @@ that stops and reruns continues from the same rows.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.session import is_complete, mark_complete
+from tabulon.session import folders_in, is_complete, mark_complete
+
+
+def new_version(path: str) -> str:
+    """Where the next version of what is published at ``path`` goes. Later versions sort after earlier ones."""
+    return f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The last complete version published at ``path``."""
+    return next((v for v in sorted(folders_in(spark, path), reverse=True) if is_complete(spark, v)), None)
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the new version of the table at ``path`` and read it back.
+
+    A version counts only once it is complete, so a job that fails leaves the earlier
+    one in place, and readers never see half a table. Earlier versions are kept.
+    """
+    version = new_version(path)
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version)
 
 
 def stored_or_build(

@@ -22,6 +22,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def csv_path(data_dir: str, name: str) -> str:
+    """Path of the CSV export of table ``name``: a file or a folder of files."""
+    return f"{data_dir.rstrip('/')}/{name}.csv"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, with_row_key: bool = False) -> DataFrame:
     """Read one table; optionally add ``_row_key``, a stable per-row identity for keyed draws."""
     df = spark.read.parquet(table_path(data_dir, name))
