@@ -349,6 +349,11 @@ def fit_ridge(train: DataFrame) -> tuple[PipelineModel, float]:
     return PipelineModel(stages=feats.stages + [lr]), time.perf_counter() - start
 
 
+def predict_ridge(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``ridge_pred``, without the model's encoded columns, whose names other models use too."""
+    return model.transform(rows).select(*rows.columns, "ridge_pred")
+
+
 def claims_ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and one coefficient per feature slot of the ridge fit on all cleaned rows."""
     model, _ = fit_ridge(cleaned(spark, data_dir, with_row_key=True))
@@ -388,7 +393,7 @@ def occurrence_pipeline(seed: int, max_bins: int, params: dict | None = None, ga
     return Pipeline(stages=feats.getStages() + [gbt])
 
 
-def _fit_gate(train: DataFrame, seed: int, params: dict) -> tuple[PipelineModel, float]:
+def fit_gate(train: DataFrame, seed: int, params: dict) -> tuple[PipelineModel, float]:
     prepared = models.prepare_training(models.binary_label(train, CLAIMS_FLAG))
     try:
         return models.fit_timed(occurrence_pipeline(seed, _max_bins(prepared), params, gate=True), prepared)
@@ -396,7 +401,7 @@ def _fit_gate(train: DataFrame, seed: int, params: dict) -> tuple[PipelineModel,
         prepared.unpersist()
 
 
-def _fit_severity(train: DataFrame) -> tuple[PipelineModel, float]:
+def fit_severity(train: DataFrame) -> tuple[PipelineModel, float]:
     """Gamma log-link regression on positive amounts; categories indexed on all training rows."""
     start = time.perf_counter()
     feats = fit_linear_features(train, CLAIMS_CATEGORIES, CLAIMS_NUMERIC, out="linear_features")
@@ -413,8 +418,8 @@ def two_part_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     """(gate, severity) fitted once on the preparation training split and stored."""
     train, _ = _prep_train_test(spark, data_dir, seed)
     base = job_path(spark, "claims_models", _prep_path(spark, data_dir, seed), sorted(GATE_PARAMS.items()))
-    gate = model_or_fit(spark, f"{base}/gate", lambda: _fit_gate(train, seed, GATE_PARAMS)[0])
-    severity = model_or_fit(spark, f"{base}/severity", lambda: _fit_severity(train)[0])
+    gate = model_or_fit(spark, f"{base}/gate", lambda: fit_gate(train, seed, GATE_PARAMS)[0])
+    severity = model_or_fit(spark, f"{base}/severity", lambda: fit_severity(train)[0])
     return gate, severity
 
 
@@ -470,7 +475,7 @@ def claims_occurrence_best_params(spark: SparkSession, data_dir: str, seed: int
     best = tuning.best_candidate(results)["candidate"]
     train, _ = _prep_train_test(spark, data_dir, seed)
     path = job_path(spark, "claims_models", _prep_path(spark, data_dir, seed), sorted(best.items()), "best")
-    model = model_or_fit(spark, path, lambda: _fit_gate(train, seed, best)[0])
+    model = model_or_fit(spark, path, lambda: fit_gate(train, seed, best)[0])
     return spark.createDataFrame(tuning.best_params(model.stages[-1]), "param string, value string")
 
 
@@ -483,10 +488,9 @@ def claims_amount_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     occurrence_search(spark, data_dir, seed)
     train, test = _prep_train_test(spark, data_dir, seed)
     ridge, ridge_s = fit_ridge(train)
-    gate, gate_s = _fit_gate(train, seed, GATE_PARAMS)
-    severity, sev_s = _fit_severity(train)
-    scored = models.two_part_predict(gate, severity, ridge.transform(test),
-                                     [CLAIMS_TARGET, "ridge_pred"])
+    gate, gate_s = fit_gate(train, seed, GATE_PARAMS)
+    severity, sev_s = fit_severity(train)
+    scored = models.two_part_predict(gate, severity, predict_ridge(ridge, test), [CLAIMS_TARGET, "ridge_pred"])
     long = scored.select(
         CLAIMS_TARGET,
         F.inline(F.array(

@@ -168,3 +168,48 @@ RENEWALS_UNSEEN_LEVELS = (
     "WHERE NOT EXISTS (SELECT 1 FROM seen WHERE seen.column_name = new.column_name AND seen.level = new.level) "
     "GROUP BY 1, 2"
 )
+
+_FACTORS = ["Calendar_Year", "Model_Year", "Blind_Make"] + [f"Cat{i}" for i in range(1, 13)] + ["OrdCat", "NVCat"]
+
+CLAIMS_RATING_FACTORS = f"""
+WITH known AS (
+  SELECT DISTINCT ON (Row_ID) * FROM vehicle_claims WHERE Claim_Amount IS NOT NULL AND NOT isnan(Claim_Amount)
+), long AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS factor, nullif(CAST({c} AS VARCHAR), '?') AS level, Claim_Amount AS a FROM known" for c in _FACTORS)}
+)
+SELECT factor, level, count(*) AS vehicle_years, count(*) FILTER (a > 0) AS claims, sum(a) AS paid,
+       count(*) FILTER (a > 0) / count(*) AS frequency, avg(a) FILTER (a > 0) AS average_claim,
+       avg(a) / nullif((SELECT avg(Claim_Amount) FROM known), 0) AS relativity
+FROM long GROUP BY factor, level
+"""
+
+_NUMBERS = [f"Var{i}" for i in range(1, 8)] + [f"NVVar{i}" for i in range(1, 5)]
+_DRIFT_SIDES = [("history", "vehicle_claims"), ("renewal", "vehicle_renewals")]
+
+
+def _drift_rows(columns: list[str], value: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{side}' AS side, '{c}' AS feature, {value.format(c=c)} AS v FROM (SELECT DISTINCT ON (Row_ID) * FROM {table})"
+        for side, table in _DRIFT_SIDES for c in columns)
+
+
+RENEWALS_DRIFT_REPORT = f"""
+WITH numbers AS ({_drift_rows(_NUMBERS, "CASE WHEN NOT isnan({c}) THEN {c} END")}),
+categories AS ({_drift_rows(["Model_Year", "Cat3", "Cat8", "Cat9", "Cat10"], "nullif(CAST({c} AS VARCHAR), '?')")}),
+totals AS (
+  SELECT feature, count(v) FILTER (side = 'history') AS h, count(v) FILTER (side = 'renewal') AS r,
+         count(*) FILTER (side = 'history') AS ha, count(*) FILTER (side = 'renewal') AS ra
+  FROM (SELECT side, feature, CAST(v AS VARCHAR) AS v FROM numbers UNION ALL FROM categories) GROUP BY feature
+), steps AS (
+  SELECT feature, v, sum(count(*) FILTER (side = 'history')) OVER w AS h, sum(count(*) FILTER (side = 'renewal')) OVER w AS r
+  FROM numbers WHERE v IS NOT NULL GROUP BY feature, v WINDOW w AS (PARTITION BY feature ORDER BY v)
+), levels AS (
+  SELECT feature, v, count(*) FILTER (side = 'history') AS h, count(*) FILTER (side = 'renewal') AS r
+  FROM categories WHERE v IS NOT NULL GROUP BY feature, v
+), distances AS (
+  SELECT s.feature, max(abs(s.h / t.h - s.r / t.r)) AS d FROM steps s JOIN totals t USING (feature) GROUP BY s.feature
+  UNION ALL SELECT s.feature, sum(abs(s.h / t.h - s.r / t.r)) / 2 FROM levels s JOIN totals t USING (feature) GROUP BY s.feature
+)
+SELECT feature, h AS history_rows, r AS renewal_rows, (ha - h) / ha AS history_missing_rate, (ra - r) / ra AS renewal_missing_rate, d AS distance
+FROM totals LEFT JOIN distances USING (feature)
+"""

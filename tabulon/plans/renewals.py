@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import is_missing
-from tabulon.operators import clean, models
+from tabulon.operators import clean, metrics, models
 from tabulon.plans import claims as claims_plan
 from tabulon.schemas import (
     CLAIMS_CATEGORIES,
     CLAIMS_ID,
+    CLAIMS_NUMERIC,
     CLAIMS_TARGET,
     CLAIMS_YEAR_COLUMNS,
     RENEWALS_REQUIRED,
@@ -92,3 +93,72 @@ def renewals_scoring(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     bad.write.mode("overwrite").parquet(f"{base}/quarantine")
     score_renewals(gate, severity, ok).write.mode("overwrite").parquet(f"{base}/scored")
     return spark.read.parquet(f"{base}/scored")
+
+
+def _long_features(df: DataFrame, features: list[str], kind: str, side: str) -> DataFrame:
+    """Rows (feature, value, side) of each ``Row_ID`` once; missing values are NULL."""
+    once = df.select(CLAIMS_ID, *features).dropDuplicates([CLAIMS_ID])
+    known = [F.when(~is_missing(c, df.schema[c].dataType), F.col(c)).cast(kind).alias(c) for c in features]
+    return once.select(*known).unpivot([], features, "feature", "value").withColumn("side", F.lit(side))
+
+
+def renewals_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far next year's vehicles differ from the claims history in each model feature, from 0 (alike) to 1.
+
+    For a category it is the share of rows that would have to change their level, for a
+    number the largest difference between the two distribution functions.
+    """
+    sides = {"history": claims_plan.claims(spark, data_dir), "renewal": renewals(spark, data_dir)}
+
+    def counted(features: list[str], kind: str) -> DataFrame:
+        both = None
+        for side, df in sides.items():
+            part = _long_features(df, features, kind, side)
+            both = part if both is None else both.union(part)
+        return both.groupBy("feature", "value").agg(*[F.count_if(F.col("side") == side).alias(side) for side in sides])
+
+    categories, numbers = counted([c for c in CLAIMS_CATEGORIES if c != "Calendar_Year"], "string"), counted(CLAIMS_NUMERIC, "double")
+
+    def report(counts: DataFrame, apart) -> DataFrame:
+        """One row per feature; ``apart`` combines the differences of shares."""
+        known = counts.where("value is not null")
+        rows = counts.groupBy("feature").agg(
+            *[F.sum(F.when(F.col("value").isNotNull(), F.col(side)).otherwise(0)).alias(f"{side}_rows") for side in sides],
+            *[F.sum(side).alias(f"{side}_all") for side in sides])
+        if apart is F.max:
+            known = metrics.running_sums(known, ["feature"], ["value"], {side: f"{side}_upto" for side in sides}).select(
+                "feature", *[F.col(f"{side}_upto").alias(side) for side in sides])
+        # One row per feature, so broadcasting it is bounded.
+        shares = known.join(F.broadcast(rows), "feature")
+        share = lambda side: F.try_divide(F.col(side), F.col(f"{side}_rows"))
+        distance = shares.groupBy("feature").agg(apart(F.abs(share("history") - share("renewal"))).alias("distance"))
+        return rows.join(distance, "feature", "left").select(
+            "feature", "history_rows", "renewal_rows",
+            *[F.try_divide(F.col(f"{side}_all") - F.col(f"{side}_rows"), F.col(f"{side}_all")).alias(f"{side}_missing_rate") for side in sides],
+            F.least(F.lit(1.0), F.col("distance")).alias("distance"))
+
+    half_sum = lambda difference: F.sum(difference) / 2
+    found = report(categories, half_sum).union(report(numbers, F.max))
+    # Two empty tables still have every feature.
+    names = spark.createDataFrame([(c,) for c in [c for c in CLAIMS_CATEGORIES if c != "Calendar_Year"] + CLAIMS_NUMERIC], "feature string")
+    return names.join(found, "feature", "left").select(
+        "feature", *[F.coalesce(f"{side}_rows", F.lit(0)).cast("long").alias(f"{side}_rows") for side in sides],
+        "history_missing_rate", "renewal_missing_rate",
+        F.when((F.col("history_rows") > 0) & (F.col("renewal_rows") > 0), F.col("distance")).alias("distance"))
+
+
+def renewals_household_forecast(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each renewing household's forecast for next year beside what its vehicles have cost so far."""
+    gate, severity = claims_plan.two_part_models(spark, data_dir, seed)
+    once = renewals(spark, data_dir).dropDuplicates([CLAIMS_ID])
+    ok, _ = scorable(once)
+    forecast = models.two_part_predict(gate, severity, ok, ["Household_ID"]).groupBy("Household_ID").agg(
+        F.count("*").alias("scored_vehicles"), F.sum("prediction").alias("forecast"))
+    amount = F.when(~F.isnan(CLAIMS_TARGET), F.col(CLAIMS_TARGET))
+    past = claims_plan.claims(spark, data_dir).select(CLAIMS_ID, "Household_ID", CLAIMS_TARGET).dropDuplicates([CLAIMS_ID]).groupBy("Household_ID").agg(
+        F.count("*").alias("vehicle_years"), F.count_if(amount > 0).alias("claims"), F.sum(amount).alias("paid"))
+    households = once.groupBy("Household_ID").agg(F.count("*").alias("vehicles"))
+    none = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return households.join(forecast, "Household_ID", "left").join(past, "Household_ID", "left").select(
+        F.col("Household_ID").alias("household_id"), "vehicles", none("scored_vehicles"), "forecast",
+        none("vehicle_years"), none("claims"), F.coalesce("paid", F.lit(0.0)).alias("paid"))

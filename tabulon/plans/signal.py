@@ -331,6 +331,33 @@ def signal_network_fit(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     return _fit_and_score(spark, data_dir, seed, "neural_network")
 
 
+def signal_selection_cuts(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Signal and background that each final classifier keeps at every probability cut from 0 to 100 percent.
+
+    One histogram holds, for each row, how many cuts it survives; running sums over its 102
+    bins give all cuts at once.
+    """
+    p, cuts = F.col("probability"), 101
+    near = F.ceil(p * 100).cast("int")
+    # Rounding may put a row one cut off; comparing with the cuts themselves settles it.
+    survived = F.when(p > near / 100, near + 1).when(p <= (near - 1) / 100, near - 1).otherwise(near)
+    rows = None
+    for family in FAMILIES:
+        part = _fit_and_score(spark, data_dir, seed, family).select(F.lit(family).alias("model"), EVENT_LABEL, survived.alias("survived"))
+        rows = part if rows is None else rows.union(part)
+    kinds = {"signal": 1.0, "background": 0.0}
+    counts = rows.groupBy("model", "survived").agg(*[F.count_if(F.col(EVENT_LABEL) == label).alias(kind) for kind, label in kinds.items()])
+    grid = spark.createDataFrame([(f,) for f in FAMILIES], "model string").join(spark.range(cuts + 1).select(F.col("id").cast("int").alias("survived")))
+    above = Window.partitionBy("model").orderBy(F.desc("survived"))
+    kept = grid.join(counts, ["model", "survived"], "left").select(
+        "model", (F.col("survived") - 1).alias("cut_percent"), *[F.sum(F.coalesce(kind, F.lit(0))).over(above).alias(f"{kind}_kept") for kind in kinds],
+        *[F.sum(kind).over(Window.partitionBy("model")).alias(f"all_{kind}") for kind in kinds])
+    return kept.where("cut_percent >= 0").select(
+        "model", "cut_percent", "signal_kept", "background_kept", F.try_divide("signal_kept", "all_signal").alias("signal_efficiency"),
+        (1 - F.try_divide("background_kept", "all_background")).alias("background_rejection"),
+        F.try_divide(F.col("signal_kept"), F.col("signal_kept") + F.col("background_kept")).alias("purity"))
+
+
 def _evaluate(scored: dict[str, DataFrame]) -> dict[str, dict]:
     """Accuracy, hard-label area and ranking area of each model, from one pass per metric kind."""
     union = None
