@@ -11,16 +11,19 @@ from __future__ import annotations
 
 import itertools
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import SparkContext, StorageLevel
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.functions.columns import format_value
+from tabulon.operators.forests import forest_nodes, smaller_accuracies
+from tabulon.session import storage_root
 
 
 def cartesian(axes: dict[str, list]) -> list[dict]:
@@ -123,16 +126,23 @@ def first_trees(model: PipelineModel | Model, count: int) -> PipelineModel | Mod
     return PipelineModel(stages=model.stages[:-1] + [short]) if isinstance(model, PipelineModel) else short
 
 
-def shared_fits(candidates: list[dict], rows: int) -> list[list[list[int]]]:
+def features_tried(strategy: str, features: int) -> int | str:
+    """How many features a split looks at; strategies that come to the same number grow the same trees."""
+    counts = {"all": features, "sqrt": math.ceil(math.sqrt(features)), "log2": max(1, math.ceil(math.log2(features)))}
+    return counts.get(strategy, strategy)
+
+
+def shared_fits(candidates: list[dict], rows: int, features: int) -> list[list[list[int]]]:
     """Candidates by number: chains of groups, where one fit serves a group.
 
-    In a group they differ in the number of trees only, the most first, or in bins beyond
-    the number of training rows, which MLlib never uses. The groups of a chain differ in the
+    In a group they differ in the number of trees only, the most first, in bins beyond the
+    number of training rows, which MLlib never uses, or in the name of a feature strategy. The groups of a chain differ in the
     greatest depth only, the least first.
     """
     chains: dict[tuple, dict[int, list[int]]] = {}
     for i, candidate in enumerate(candidates):
-        same = {k: min(v, rows) if k == "maxBins" else v for k, v in candidate.items() if k not in (*TREE_COUNTS, "maxDepth")}
+        alike = {"maxBins": lambda v: min(v, rows), "featureSubsetStrategy": lambda v: features_tried(v, features)}
+        same = {k: alike.get(k, lambda v: v)(v) for k, v in candidate.items() if k not in (*TREE_COUNTS, "maxDepth")}
         chain = chains.setdefault(tuple(sorted((k, format_value(v)) for k, v in same.items())), {})
         chain.setdefault(candidate.get("maxDepth", 0), []).append(i)
     trees = lambda i: max([candidates[i].get(k, 0) for k in TREE_COUNTS])
@@ -178,22 +188,37 @@ def cross_validate(
         columns = [learner.getFeaturesCol(), label]
         folds.append([prepare.transform(part).select(*columns).persist(StorageLevel.MEMORY_AND_DISK) for part in (train, test)])
 
+    def run_forests(fold: int, chain: list[list[int]]) -> list[tuple[int, float | None]]:
+        """One forest of the greatest depth and size holds all others of the chain."""
+        train, test = folds[fold]
+        values = lambda i: tuple(candidates[i].get(name, learner.getOrDefault(name)) for name in ("maxDepth", "numTrees"))
+        sizes = {i: values(i) for group in chain for i in group}
+        model = learner.fit(train, {**maps[chain[-1][0]], learner.numTrees: max(trees for _, trees in sizes.values())})
+        spark = train.sparkSession
+        nodes = forest_nodes(spark, model, f"{storage_root(spark)}/tabulon/searched/{uuid.uuid4().hex}")
+        found = smaller_accuracies(nodes, test, list(sizes.values()), learner.getFeaturesCol(), label)
+        return [(i, found[size]) for i, size in sizes.items()]
+
     def run(fold: int, chain: list[list[int]]) -> list[tuple[int, float | None]]:
+        if isinstance(learner, RandomForestClassifier):
+            return run_forests(fold, chain)
         train, test = folds[fold]
-        out, found, deepest = [], {}, None
+        out, found, deepest, held = [], {}, None, 0
         for group in chain:
             trees = [next((candidates[i][c] for c in TREE_COUNTS if c in candidates[i]), None) for i in group]
             # Trees that the last limit did not stop are the same under a higher one.
-            if deepest is None or deepest >= candidates[last]["maxDepth"]:
-                model, last = learner.fit(train, maps[group[0]]), group[0]
-                models = {n: model if n in (None, trees[0]) else first_trees(model, n) for n in dict.fromkeys(trees)}
-                found = dict(zip(models, _accuracies([m.transform(test) for m in models.values()], label)))
+            if deepest is None or deepest >= candidates[last]["maxDepth"] or (trees[0] or 0) > held:
+                model, last, held, found = learner.fit(train, maps[group[0]]), group[0], trees[0] or 0, {}
+            models = {n: model if n in (None, held) else first_trees(model, n) for n in dict.fromkeys(trees) if n not in found}
+            if models:
+                found |= dict(zip(models, _accuracies([m.transform(test) for m in models.values()], label)))
                 deepest = max(tree.depth() for tree in model._java_obj.trees()) if "maxDepth" in candidates[last] else None
             out += [(i, found[n]) for i, n in zip(group, trees)]
         return out
 
+    width = len(folds[0][0].first()[0])
     # Chains of all folds share the pool, so no thread waits for the slowest chain of a fold.
-    tasks = [(f, chain) for f, (train, _) in enumerate(folds) for chain in shared_fits(candidates, train.count())]
+    tasks = [(f, chain) for f, (train, _) in enumerate(folds) for chain in shared_fits(candidates, train.count(), width)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for (f, _), chain in zip(tasks, pool.map(run, *zip(*tasks))):
             for i, accuracy in chain:
@@ -224,12 +249,13 @@ SEARCH_SCHEMA = T.StructType([
     T.StructField("mean_accuracy", T.DoubleType()),
     T.StructField("std_accuracy", T.DoubleType()),
     T.StructField("rank", T.IntegerType()),
+    T.StructField("folds", T.ArrayType(T.DoubleType())),
 ])
 
 
 def search_table(spark, results: list[dict]) -> DataFrame:
-    """One row per candidate: params, mean_accuracy, std_accuracy, rank (as many rows as the grid)."""
-    rows = [(r["params"], r["mean"], r["std"], int(r["rank"])) for r in results]
+    """One row per candidate: params, mean_accuracy, std_accuracy, rank and the accuracy in each fold (as many rows as the grid)."""
+    rows = [(r["params"], r["mean"], r["std"], int(r["rank"]), r["folds"]) for r in results]
     return spark.createDataFrame(rows, SEARCH_SCHEMA)
 
 

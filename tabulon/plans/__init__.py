@@ -17,6 +17,6 @@ def jobs() -> dict[str, Callable]:
     table = {}
     for module in (signal, claims, claims_reports, renewals, streaming):
         for name in dir(module):
-            if name.startswith(("signal_", "claims_", "renewals_")) and callable(getattr(module, name)):
+            if name.startswith(("signal_", "claims_", "renewals_", "tuning_grid_")) and callable(getattr(module, name)):
                 table[name] = getattr(module, name)
     return table

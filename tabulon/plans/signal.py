@@ -42,6 +42,7 @@ DEFAULT_SEED = 42
 TUNING_FRACTION = 0.01
 FOLDS = 3
 FAMILIES = ["random_forest", "gradient_boosting", "neural_network"]
+SEARCH_NAMES = {"random_forest": "signal_forest", "gradient_boosting": "signal_boosting", "neural_network": "signal_network"}
 
 # Final settings of each family when refitted without a search.
 FINAL_PARAMS = {
@@ -432,27 +433,31 @@ def tuning_sample(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     return models.prepare_training(_assembled(sample))
 
 
-def search(spark: SparkSession, data_dir: str, seed: int, family: str) -> tuple[DataFrame, list[dict], int]:
-    """Cross-validated search of one family; results are stored and reused by later jobs."""
+def stored_search(spark: SparkSession, data_dir: str, seed: int, family: str) -> DataFrame:
+    """Cross-validated search of one family, a row per candidate; stored and reused by later jobs."""
     grid = _grid(family)
     path = job_path(spark, "signal_search", splits_path(spark, data_dir, seed), family,
                     [sorted(tuning.params_text(c).items()) for c in grid])
-    holder: dict = {}
 
     def build() -> DataFrame:
         sample = tuning_sample(spark, data_dir, seed)
         try:
-            holder["sample_rows"] = sample.count()
+            in_fold = {r["fold"]: r["count"] for r in sample.groupBy("fold").count().collect()}
             results = tuning.cross_validate(sample, _estimator(family, seed), grid, EVENT_LABEL, "fold", FOLDS)
         finally:
             sample.unpersist()
-        table = tuning.search_table(spark, results)
-        return table.withColumn("sample_rows", F.lit(holder["sample_rows"]).cast("long")).withColumn(
-            "_order", F.monotonically_increasing_id())
+        fold_rows = F.array(*[F.lit(in_fold.get(f, 0)).cast("long") for f in range(FOLDS)])
+        return tuning.search_table(spark, results).withColumns({
+            "fold_rows": fold_rows, "sample_rows": F.lit(sum(in_fold.values())).cast("long"), "_order": F.monotonically_increasing_id()})
+
+    return stored_or_build(spark, path, build).orderBy("_order")
+
 
-    stored = stored_or_build(spark, path, build).orderBy("_order")
+def search(spark: SparkSession, data_dir: str, seed: int, family: str) -> tuple[DataFrame, list[dict], int]:
+    """The search of one family as its result table, as a list in grid order, and the rows it sampled."""
+    stored = stored_search(spark, data_dir, seed, family)
     rows = stored.collect()  # one row per grid candidate
-    by_text = {tuple(sorted(tuning.params_text(c).items())): c for c in grid}
+    by_text = {tuple(sorted(tuning.params_text(c).items())): c for c in _grid(family)}
     results = [{"candidate": by_text[tuple(sorted(r["params"].items()))], "params": dict(r["params"]),
                 "mean": r["mean_accuracy"], "std": r["std_accuracy"], "rank": r["rank"]} for r in rows]
     sample_rows = int(rows[0]["sample_rows"]) if rows else 0
@@ -474,6 +479,25 @@ def signal_network_tuning(spark: SparkSession, data_dir: str, seed: int = DEFAUL
     return search(spark, data_dir, seed, "neural_network")[0]
 
 
+def signal_search_fold_metrics(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Held-out accuracy of every candidate in every fold of the three searches, from which their means and ranks derive."""
+    rows = None
+    for family, grid in SEARCH_NAMES.items():
+        folds = F.posexplode(F.arrays_zip("fold_rows", "folds")).alias("fold", "held_out")
+        part = stored_search(spark, data_dir, seed, family).select(F.lit(grid).alias("grid"), "params", folds)
+        rows = part if rows is None else rows.union(part)
+    return rows.select("grid", "params", "fold", F.col("held_out.fold_rows").alias("rows"), F.col("held_out.folds").alias("accuracy"))
+
+
+def tuning_grid_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate of the parameter searches; the networks are as wide as the event table has features."""
+    features = len([c for c in events(spark, data_dir).columns if c not in (EVENT_ID, EVENT_LABEL)])
+    grids = {"signal_forest": tuning.signal_forest_grid(), "signal_boosting": tuning.signal_boosting_grid(),
+             "signal_network": tuning.signal_network_grid(features), "claims_boosting": tuning.claims_boosting_grid()}
+    rows = [(name, tuning.params_text(c)) for name, grid in grids.items() for c in grid]
+    return spark.createDataFrame(rows, "grid string, params map<string,string>")
+
+
 def _winners(spark: SparkSession, data_dir: str, seed: int, fit_fresh: bool):
     """Search each family, refit its rank-1 candidate on the whole training split, score test."""
     train, test = _train_test(spark, data_dir, seed)

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 STORE_FOLDER = "tabulon"
 # Bumped whenever the layout or meaning of stored results changes.
-STORE_VERSION = "v2"
+STORE_VERSION = "v3"
 
 
 def storage_root(spark: SparkSession) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
@@ -23,6 +24,31 @@ def test_shared_boosting_fits_equal_separate_ones(spark):
             assert alone["folds"] == result["folds"], candidate
 
 
+@pytest.mark.parametrize("categories", [0, 6])
+def test_shared_forest_fits_equal_separate_ones(spark, categories):
+    rows = spark.range(240).select(
+        F.rand(1).alias("x"), F.floor(F.rand(2) * 6).cast("double").alias("y"), (F.col("id") % 3).cast("int").alias("fold"))
+    rows = rows.withColumn("label", ((F.col("x") + F.col("y") % 3 / 4 + F.rand(3) / 3) > 0.9).cast("double"))
+    if categories:
+        rows = rows.withColumn("y", F.col("y").alias("y", metadata={"ml_attr": {"type": "nominal", "num_vals": categories}}))
+    data = models.binary_label(VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(rows)).coalesce(1).cache()
+    grid = tuning.cartesian({"maxDepth": [1, 2, 4, 7], "numTrees": [9], "featureSubsetStrategy": ["all"], "subsamplingRate": [0.5]})
+    shared = tuning.cross_validate(data, models.random_forest(), grid)
+    for candidate, result in zip(grid, shared):
+        for fold in range(3):
+            model = models.random_forest(**candidate).fit(data.where(F.col("fold") != fold))
+            assert tuning._accuracies([model.transform(data.where(F.col("fold") == fold))], "label")[0] == result["folds"][fold], candidate
+
+
+@pytest.mark.parametrize("learner,trees", [(models.random_forest, "numTrees"), (models.gradient_boosting, "maxIter")])
+def test_uneven_grids(spark, learner, trees):
+    rows = spark.range(60).select(F.rand(1).alias("x"), (F.col("id") % 2).cast("double").alias("label"), (F.col("id") % 3).cast("int").alias("fold"))
+    data = models.binary_label(VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)).coalesce(1).cache()
+    grid = [{"maxDepth": 8, trees: 2}, {"maxDepth": 9, trees: 5}, {"maxDepth": 10, trees: 3}, {"maxDepth": 1, trees: 4}]
+    results = tuning.cross_validate(data, learner(), grid)
+    assert [r["candidate"] for r in results] == grid and all(None not in r["folds"] for r in results)
+
+
 def test_first_trees_are_a_forest_of_their_own(spark):
     rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(
         spark.range(60).select((F.col("id") % 7).cast("double").alias("x"), (F.col("id") % 2).cast("double").alias("label")))
