@@ -25,19 +25,21 @@ DENSE_SHARE = 16
 HELD_WORDS = 1 << 21
 MOST_BITS = 1 << 27
 BREAK = 0
-# Signs that end a piece of text become line breaks; no word holds one.
-PIECES = bytes.maketrans(b".,;:!?\x0b\x0c\x0d", b"\n" * 9)
+# No word holds a sign that ends a piece of text, so all these signs become full stops, as words of their own.
+STOP = b"."
+STOPS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", STOP * 9)
 
 
-def pieces_of(text: bytes) -> Iterator[list[bytes]]:
-    """Words of each piece, with A-Z in lower case."""
-    return (piece.split() for piece in text.lower().translate(PIECES).split(b"\n"))
+def words_of(text: bytes) -> list[bytes]:
+    """The words, with A-Z in lower case, and ``STOP`` between pieces."""
+    return text.lower().translate(STOPS).replace(STOP, b" . ").split()
 
 
 class Codes(dict):
     """64-bit codes of the words of one language, each worked out once."""
 
     def __init__(self, lang: bytes, seed: int):
+        super().__init__({STOP: BREAK})
         self._start, self._seed = lang + b" ", seed
 
     def __missing__(self, word: bytes) -> int:
@@ -78,8 +80,8 @@ class Frequent:
         self._sorted = codes[self._order]
 
     def has(self, codes: np.ndarray) -> np.ndarray:
-        at = codes & np.uint64(8 * len(self.bits) - 1)
-        return self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
+        at = codes.view(np.int64) & (8 * len(self.bits) - 1)
+        return (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).view(bool)
 
     def ranks(self, columns: list[np.ndarray]) -> np.ndarray:
         """Rank of each phrase, or -1."""
@@ -99,6 +101,7 @@ def tile_counts(first: np.ndarray, second: np.ndarray, tile: int = TILE) -> tupl
     """
     tiles_beside = int(max(first.max(initial=0), second.max(initial=0))) // tile + 1
     tile_of, address = first // tile * tiles_beside + second // tile, first % tile * tile + second % tile
+    tile_of = tile_of.astype(np.min_scalar_type(tiles_beside**2))  # short numbers are sorted faster
     order = np.argsort(tile_of, kind="stable")
     tiles, starts = np.unique(tile_of[order], return_index=True)
     found = []
@@ -109,6 +112,7 @@ def tile_counts(first: np.ndarray, second: np.ndarray, tile: int = TILE) -> tupl
             times = dense[cells]
         else:
             cells, times = np.unique(own, return_counts=True)
+        t = int(t)
         found.append((t // tiles_beside * tile + cells // tile, t % tiles_beside * tile + cells % tile, times))
     return tuple(np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in range(3))
 
@@ -140,7 +144,9 @@ def phrase_counts(codes: np.ndarray, known: Frequent, words: Frequent) -> Iterat
 def count_words(texts: DataFrame, seed: int) -> DataFrame:
     """``lang``, ``word``, its code ``w1`` and the number ``n`` of its occurrences (``texts``: lang and text, as bytes)."""
 
-    def rows(lang: bytes, counts: Counter, codes: Codes) -> pa.RecordBatch:
+    def rows(lang: bytes, counts: Counter) -> pa.RecordBatch:
+        codes = Codes(lang, seed)
+        del counts[STOP]
         numbers = np.fromiter((codes[w] for w in counts), np.uint64, len(counts)).view(np.int64)
         return pa.RecordBatch.from_arrays(
             [pa.array([lang] * len(counts), pa.binary()), pa.array(list(counts), pa.binary()), pa.array(numbers), pa.array(list(counts.values()), pa.int64())],
@@ -151,12 +157,11 @@ def count_words(texts: DataFrame, seed: int) -> DataFrame:
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 counts = held.setdefault(lang, Counter())
-                for piece in pieces_of(text):
-                    counts.update(piece)
+                counts.update(words_of(text))
                 if len(counts) > HELD_WORDS // 4:
-                    yield rows(lang, held.pop(lang), Codes(lang, seed))
+                    yield rows(lang, held.pop(lang))
         for lang, counts in held.items():
-            yield rows(lang, counts, Codes(lang, seed))
+            yield rows(lang, counts)
 
     return texts.mapInArrow(tally, "lang binary, word binary, w1 long, n long").groupBy("lang", "word", "w1").agg(F.sum("n").alias("n"))
 
@@ -182,24 +187,23 @@ def count_phrases(texts: DataFrame, known: Frequent, words: Frequent, seed: int)
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, words = Frequent(*shared.value[:2]), Frequent(*shared.value[2:])
         coded: dict[bytes, Codes] = {}
-        held: list[int] = [BREAK]
+        held, size = [], 0
 
         def counted() -> Iterator[pa.RecordBatch]:
-            for columns, times in phrase_counts(np.array(held, np.uint64), known, words):
+            for columns, times in phrase_counts(np.concatenate([*held, [np.uint64(BREAK)]]), known, words):
                 yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns] + [pa.array(times.astype(np.int64))], [*names, "n"])
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                codes = coded.setdefault(lang, Codes(lang, seed))
-                for piece in pieces_of(text):
-                    if len(piece) > 1:
-                        held += map(codes.__getitem__, piece)
-                        held.append(BREAK)
+                codes, found = coded.setdefault(lang, Codes(lang, seed)), words_of(text)
+                found.append(STOP)
+                held.append(np.fromiter(map(codes.__getitem__, found), np.uint64, len(found)))
+                size += len(found)
                 if len(codes) > HELD_WORDS // 4:
-                    codes.clear()
-                if len(held) > HELD_WORDS:
+                    del coded[lang]
+                if size > HELD_WORDS:
                     yield from counted()
-                    held = [BREAK]
+                    held, size = [], 0
         yield from counted()
 
     return texts.mapInArrow(tally, ", ".join(f"{c} long" for c in [*names, "n"])).groupBy(names).agg(F.sum("n").alias("n"))
