@@ -221,7 +221,7 @@ def find_nearest(
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                owners, places = [], []
+                owners, places, early = [], [], []
                 for i, vector in enumerate(padded(part.column(1), size)):
                     met = [0] * trees
                     for visit, (tree, leaf) in enumerate(shared.value.visits(vector), 1):
@@ -229,22 +229,14 @@ def find_nearest(
                         if crowd:
                             owners.append(i)
                             places.append((tree, leaf))
+                            early.append(visit <= trees)
                             met[tree] += crowd
                         if visit >= visited and max(met) > k:
                             break
                 if owners:
-                    yield placed(*part.columns, np.array(owners), *np.array(places).T)
+                    yield placed(*part.columns, np.array(owners), *np.array(places).T).append_column("early", pa.array(early))
 
-    visits = stored(asked.mapInArrow(search, placed_schema), "visits")
-    sizes = held.groupBy("tree", "leaf").agg(F.count("*").alias("rows")).join(
-        visits.groupBy("tree", "leaf").agg(F.count("*").alias("visits")), ["tree", "leaf"])
-    tiles = F.broadcast(sizes.select("tree", "leaf", *[F.ceil(F.col(c) / tile_rows).cast("int").alias(f"{c}_tiles") for c in ("rows", "visits")]))
-
-    def dealt(side: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
-        """Each row in one tile of its own side, against every tile of the other side."""
-        return side.join(tiles, ["tree", "leaf"]).select(
-            "tree", "leaf", F.pmod(F.xxhash64("id", "vector"), F.col(own)).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other), "id", "vector", F.lit(asks).alias("asks"))
+    visits = stored(asked.mapInArrow(search, f"{placed_schema}, early boolean"), "visits")
 
     def compare(leaf: pa.Table) -> pa.Table:
         asks = leaf.column("asks")
@@ -253,11 +245,32 @@ def find_nearest(
         if not len(query_ids) or not len(row_ids):
             return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         i, j, scores = nearest_rows(padded(a.column("vector"), size), query_ids, padded(b.column("vector"), size), row_ids, k)
-        return pa.table({"query_id": query_ids[i], "id": row_ids[j], "score": scores})
-
-    met = dealt(held, "rows_tiles", "visits_tiles", False).unionByName(dealt(visits, "visits_tiles", "rows_tiles", True))
-    found = met.groupBy("tree", "leaf", "rows_tiles", "visits_tiles").applyInArrow(compare, "query_id long, id long, score double")
-    return best_of(found.groupBy("query_id", "id").agg(F.max("score").alias("score")), k).select("query_id", "rank", "id", "score")
+        good = scores >= pc.fill_null(a.column("least"), -np.inf).to_numpy()[i]
+        return pa.table({"query_id": query_ids[i[good]], "id": row_ids[j[good]], "score": scores[good]})
+
+    def searched(visits: DataFrame) -> DataFrame:
+        """What the visits (with ``least``, the score from which on rows matter) find: query_id, id and score."""
+        sizes = held.groupBy("tree", "leaf").agg(F.count("*").alias("rows")).join(
+            visits.groupBy("tree", "leaf").agg(F.count("*").alias("visits")), ["tree", "leaf"])
+        tiles = F.broadcast(sizes.select("tree", "leaf", *[F.ceil(F.col(c) / tile_rows).cast("int").alias(f"{c}_tiles") for c in ("rows", "visits")]))
+
+        def dealt(side: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+            """Each row in one tile of its own side, against every tile of the other side."""
+            return side.join(tiles, ["tree", "leaf"]).select(
+                "tree", "leaf", F.pmod(F.xxhash64("id", "vector"), F.col(own)).cast("int").alias(own),
+                F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other), "id", "vector", "least", F.lit(asks).alias("asks"))
+
+        rows_in_leaves = dealt(held.withColumn("least", F.lit(None).cast("double")), "rows_tiles", "visits_tiles", False)
+        met = rows_in_leaves.unionByName(dealt(visits, "visits_tiles", "rows_tiles", True))
+        found = met.groupBy("tree", "leaf", "rows_tiles", "visits_tiles").applyInArrow(compare, "query_id long, id long, score double")
+        return found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+
+    # The first leaves usually hold good rows. The last of a query's k best so far bounds what the other leaves need to send.
+    first = stored(searched(visits.where("early").withColumn("least", F.lit(None).cast("double"))), "first")
+    bounds = best_of(first, k).where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
+    others = searched(visits.where("not early").join(bounds, "id", "left"))
+    found = first.unionByName(others).groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    return best_of(found, k).select("query_id", "rank", "id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
