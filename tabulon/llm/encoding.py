@@ -134,7 +134,9 @@ class ByteLevelEncoder(Encoder):
                         start = gap.end()
                 owners.append(i)
                 parts.append(between[start:] if start else between)
-        plain = iter(self._encoding.encode_ordinary_batch([p for p in parts if p not in self._special], num_threads=1))
+        ordinary = [p for p in parts if p not in self._special]
+        # The library starts a thread for each batch, which a single text does not repay.
+        plain = iter(self._encoding.encode_ordinary_batch(ordinary, num_threads=1)) if len(texts) > 1 else map(self._encoding.encode_ordinary, ordinary)
         for i, part in zip(owners, parts):
             if part in self._special:
                 ids[i].append(self._special[part])
