@@ -9,6 +9,7 @@ columns: ``prediction`` 0/1 and ``probability`` of class 1.
 from __future__ import annotations
 
 import time
+from threading import Lock
 
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from tabulon.functions.columns import ROW_KEY
 
 ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+# Searches that run at once share the session's settings, so only one may change them at a time.
+_settings = Lock()
 
 
 def binary_label(df: DataFrame, label: str = "label") -> DataFrame:
@@ -43,12 +46,13 @@ def prepare_training(df: DataFrame) -> DataFrame:
     if ROW_KEY in df.columns:
         df = df.repartition(ROW_KEY).sortWithinPartitions(ROW_KEY)
     conf = df.sparkSession.conf
-    before = conf.get(ADAPTIVE_CACHE)
-    conf.set(ADAPTIVE_CACHE, "true")
-    try:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    finally:
-        conf.set(ADAPTIVE_CACHE, before)
+    with _settings:
+        before = conf.get(ADAPTIVE_CACHE)
+        conf.set(ADAPTIVE_CACHE, "true")
+        try:
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        finally:
+            conf.set(ADAPTIVE_CACHE, before)
     df.count()
     return df
 

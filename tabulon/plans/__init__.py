@@ -11,12 +11,12 @@ from collections.abc import Callable
 
 def jobs() -> dict[str, Callable]:
     """Every named job, built on first use (the streaming jobs import the plans)."""
-    from tabulon.plans import claims, claims_reports, renewals, signal
+    from tabulon.plans import claims, claims_reports, releases, renewals, signal, signal_reports
     from tabulon.streaming import jobs as streaming
 
     table = {}
-    for module in (signal, claims, claims_reports, renewals, streaming):
+    for module in (signal, signal_reports, claims, claims_reports, renewals, releases, streaming):
         for name in dir(module):
-            if name.startswith(("signal_", "claims_", "renewals_", "tuning_grid_")) and callable(getattr(module, name)):
+            if name.startswith(("signal_", "claims_", "renewals_", "tuning_grid_", "model_release")) and callable(getattr(module, name)):
                 table[name] = getattr(module, name)
     return table

@@ -297,7 +297,7 @@ def claims_preparation(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     return profile.class_balance(splits.select("split", CLAIMS_FLAG), CLAIMS_FLAG, by="split")
 
 
-def _prep_train_test(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame, DataFrame]:
+def preparation_train_test(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame, DataFrame]:
     preparation_splits(spark, data_dir, seed)
     df = spark.read.parquet(f"{_prep_path(spark, data_dir, seed)}/splits").withColumn(ROW_KEY, row_key("splits"))
     return df.where(F.col("split") == "train"), df.where(F.col("split") == "test")
@@ -366,7 +366,7 @@ def claims_ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_ridge_test_error(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Test-split squared and absolute error of the ridge baseline fitted on the training split."""
-    train, test = _prep_train_test(spark, data_dir, seed)
+    train, test = preparation_train_test(spark, data_dir, seed)
     model, _ = fit_ridge(train)
     err = metrics.regression_errors(model.transform(test), CLAIMS_TARGET, "ridge_pred")
     return err.select(F.lit(train.count()).cast("long").alias("train_rows"),
@@ -416,7 +416,7 @@ def fit_severity(train: DataFrame) -> tuple[PipelineModel, float]:
 
 def two_part_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED):
     """(gate, severity) fitted once on the preparation training split and stored."""
-    train, _ = _prep_train_test(spark, data_dir, seed)
+    train, _ = preparation_train_test(spark, data_dir, seed)
     base = job_path(spark, "claims_models", _prep_path(spark, data_dir, seed), sorted(GATE_PARAMS.items()))
     gate = model_or_fit(spark, f"{base}/gate", lambda: fit_gate(train, seed, GATE_PARAMS)[0])
     severity = model_or_fit(spark, f"{base}/severity", lambda: fit_severity(train)[0])
@@ -425,7 +425,7 @@ def two_part_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 
 def claims_occurrence_classifier(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Boosted trees (depth 5, 20 rounds) of non-zero claims, scored on every test row."""
-    _, test = _prep_train_test(spark, data_dir, seed)
+    _, test = preparation_train_test(spark, data_dir, seed)
     gate, _ = two_part_models(spark, data_dir, seed)
     p1 = vector_to_array(F.col("claim_probability"))[1]
     return gate.transform(test).select(
@@ -435,7 +435,7 @@ def claims_occurrence_classifier(spark: SparkSession, data_dir: str, seed: int =
 
 def claims_two_part_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per test row: the gate's 0/1, the Gamma severity, and the gated prediction."""
-    _, test = _prep_train_test(spark, data_dir, seed)
+    _, test = preparation_train_test(spark, data_dir, seed)
     gate, severity = two_part_models(spark, data_dir, seed)
     return models.two_part_predict(gate, severity, test, [CLAIMS_ID, CLAIMS_TARGET])
 
@@ -447,7 +447,7 @@ def occurrence_search(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
                     [sorted(tuning.params_text(c).items()) for c in grid])
 
     def build() -> DataFrame:
-        train, _ = _prep_train_test(spark, data_dir, seed)
+        train, _ = preparation_train_test(spark, data_dir, seed)
         data = models.prepare_training(models.binary_label(sampling.assign_folds(train, seed, FOLDS), CLAIMS_FLAG))
         try:
             pipe = occurrence_pipeline(seed, _max_bins(data))
@@ -473,7 +473,7 @@ def claims_occurrence_best_params(spark: SparkSession, data_dir: str, seed: int
     """Every parameter of the search winner refitted on the whole training split, as text rows."""
     _, results = occurrence_search(spark, data_dir, seed)
     best = tuning.best_candidate(results)["candidate"]
-    train, _ = _prep_train_test(spark, data_dir, seed)
+    train, _ = preparation_train_test(spark, data_dir, seed)
     path = job_path(spark, "claims_models", _prep_path(spark, data_dir, seed), sorted(best.items()), "best")
     model = model_or_fit(spark, path, lambda: fit_gate(train, seed, best)[0])
     return spark.createDataFrame(tuning.best_params(model.stages[-1]), "param string, value string")
@@ -486,7 +486,7 @@ def claims_amount_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     the fixed depth-5, 20-round settings.
     """
     occurrence_search(spark, data_dir, seed)
-    train, test = _prep_train_test(spark, data_dir, seed)
+    train, test = preparation_train_test(spark, data_dir, seed)
     ridge, ridge_s = fit_ridge(train)
     gate, gate_s = fit_gate(train, seed, GATE_PARAMS)
     severity, sev_s = fit_severity(train)

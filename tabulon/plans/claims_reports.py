@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import ROW_KEY, is_nan_or_null
@@ -27,6 +27,8 @@ from tabulon.schemas import CLAIMS_FLAG, CLAIMS_ID, CLAIMS_TARGET, MISSING_SENTI
 
 RATING_FACTORS = ["Calendar_Year", "Model_Year", "Blind_Make"] + [f"Cat{i}" for i in range(1, 13)] + ["OrdCat", "NVCat"]
 GROUPS = 10
+# Codes from coarse to fine, and how many rows at the coarser rate each rate starts from.
+VEHICLE_CODES = {"make_rate": "Blind_Make", "model_rate": "Blind_Model", "submodel_rate": "Blind_Submodel"}
 PRIOR_ROWS = 100
 
 
@@ -130,3 +132,38 @@ def claims_rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.join(F.broadcast(overall)).select(
         "factor", "level", "vehicle_years", "claims", "paid", (F.col("claims") / F.col("vehicle_years")).alias("frequency"), "average_claim",
         F.try_divide(F.col("paid") / F.col("vehicle_years"), F.col("mean_cost")).alias("relativity"))
+
+
+def earlier_years(known: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key and calendar year, the ``rows`` and ``claims`` of all earlier years of that key.
+
+    Totals by year come first, so a window holds one row for each year, however many rows a key has.
+    """
+    yearly = known.groupBy(*keys, "Calendar_Year").agg(F.sum("rows").alias("_rows"), F.sum("claims").alias("_claims"))
+    before = Window.partitionBy(*keys or [F.lit(0)]).orderBy("Calendar_Year").rowsBetween(Window.unboundedPreceding, -1)
+    return yearly.select(*keys, "Calendar_Year", *[F.coalesce(F.sum(f"_{c}").over(before), F.lit(0)).alias(c) for c in ("rows", "claims")])
+
+
+def claims_experience_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier claims of each row's household, and the earlier claim rate of its make, model and submodel.
+
+    Only earlier calendar years count. A rate starts from the one a level up, as if that had been seen in 100
+    rows, so rare codes stay near their parent; the code '?' takes it as it is. In the first year rates are NULL.
+    """
+    once, codes = claims(spark, data_dir).dropDuplicates([CLAIMS_ID]), list(VEHICLE_CODES.values())
+    known = ~is_nan_or_null(CLAIMS_TARGET)
+    counted = {"rows": known.cast("long"), "claims": (known & (F.col(CLAIMS_TARGET) > 0)).cast("long")}
+    rows = once.select(CLAIMS_ID, "Calendar_Year", "Household_ID", *codes, *[F.coalesce(c, F.lit(0)).alias(name) for name, c in counted.items()])
+    # Rates are worked out for each combination of codes and year, then joined to the rows once.
+    vehicles = rows.groupBy(*codes, "Calendar_Year").agg(F.sum("rows").alias("rows"), F.sum("claims").alias("claims"))
+    rates = vehicles.drop("rows", "claims").join(earlier_years(vehicles, []), "Calendar_Year").select(
+        *codes, "Calendar_Year", F.try_divide("claims", "rows").alias("overall_rate"))
+    parent = "overall_rate"
+    for level, (rate, code) in enumerate(VEHICLE_CODES.items(), 1):
+        smoothed = (F.col("claims") + PRIOR_ROWS * F.col(parent)) / (F.col("rows") + PRIOR_ROWS)
+        rates = rates.join(earlier_years(vehicles, codes[:level]), [*codes[:level], "Calendar_Year"]).withColumn(
+            rate, F.when(F.col(code) == "?", F.col(parent)).otherwise(smoothed)).drop("rows", "claims")
+        parent = rate
+    households = earlier_years(rows, ["Household_ID"]).withColumnsRenamed({"rows": "household_years", "claims": "household_claims"})
+    return rows.drop("rows", "claims").join(households, ["Household_ID", "Calendar_Year"]).join(rates, [*codes, "Calendar_Year"]).select(
+        CLAIMS_ID, "household_years", "household_claims", "overall_rate", *VEHICLE_CODES)

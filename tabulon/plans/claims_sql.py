@@ -213,3 +213,29 @@ totals AS (
 SELECT feature, h AS history_rows, r AS renewal_rows, (ha - h) / ha AS history_missing_rate, (ra - r) / ra AS renewal_missing_rate, d AS distance
 FROM totals LEFT JOIN distances USING (feature)
 """
+
+CLAIMS_EXPERIENCE_FEATURES = """
+WITH once AS (SELECT DISTINCT ON (Row_ID) * FROM vehicle_claims),
+known AS (SELECT *, CAST(Claim_Amount > 0 AS INT) AS claim FROM once WHERE Claim_Amount IS NOT NULL AND NOT isnan(Claim_Amount)),
+counts AS (
+  SELECT o.Row_ID, o.Blind_Make AS make, o.Blind_Model AS model, o.Blind_Submodel AS submodel,
+         (SELECT count(*) FROM known k WHERE k.Calendar_Year < o.Calendar_Year AND k.Household_ID = o.Household_ID) AS hr,
+         (SELECT sum(claim) FROM known k WHERE k.Calendar_Year < o.Calendar_Year AND k.Household_ID = o.Household_ID) AS hc,
+         (SELECT avg(claim) FROM known k WHERE k.Calendar_Year < o.Calendar_Year) AS overall,
+         (SELECT count(*) FROM known k WHERE k.Calendar_Year < o.Calendar_Year AND k.Blind_Make = o.Blind_Make) AS r1,
+         (SELECT sum(claim) FROM known k WHERE k.Calendar_Year < o.Calendar_Year AND k.Blind_Make = o.Blind_Make) AS c1,
+         (SELECT count(*) FROM known k WHERE k.Calendar_Year < o.Calendar_Year AND k.Blind_Make = o.Blind_Make
+             AND k.Blind_Model = o.Blind_Model) AS r2,
+         (SELECT sum(claim) FROM known k WHERE k.Calendar_Year < o.Calendar_Year AND k.Blind_Make = o.Blind_Make
+             AND k.Blind_Model = o.Blind_Model) AS c2,
+         (SELECT count(*) FROM known k WHERE k.Calendar_Year < o.Calendar_Year AND k.Blind_Make = o.Blind_Make
+             AND k.Blind_Model = o.Blind_Model AND k.Blind_Submodel = o.Blind_Submodel) AS r3,
+         (SELECT sum(claim) FROM known k WHERE k.Calendar_Year < o.Calendar_Year AND k.Blind_Make = o.Blind_Make
+             AND k.Blind_Model = o.Blind_Model AND k.Blind_Submodel = o.Blind_Submodel) AS c3
+  FROM once o
+), makes AS (SELECT *, CASE WHEN make = '?' THEN overall ELSE (coalesce(c1, 0) + 100 * overall) / (r1 + 100) END AS m1 FROM counts),
+models AS (SELECT *, CASE WHEN model = '?' THEN m1 ELSE (coalesce(c2, 0) + 100 * m1) / (r2 + 100) END AS m2 FROM makes)
+SELECT Row_ID, hr AS household_years, CAST(coalesce(hc, 0) AS BIGINT) AS household_claims, overall AS overall_rate, m1 AS make_rate, m2 AS model_rate,
+       CASE WHEN submodel = '?' THEN m2 ELSE (coalesce(c3, 0) + 100 * m2) / (r3 + 100) END AS submodel_rate
+FROM models
+"""

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
@@ -244,7 +245,7 @@ def signal_stage_splits(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     return stored_splits(spark, data_dir, seed)
 
 
-def _train_test(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame, DataFrame]:
+def train_test(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame, DataFrame]:
     """Stored train and test splits, each with ``_row_key`` from its stored files."""
     path = splits_path(spark, data_dir, seed)
     stored_splits(spark, data_dir, seed)
@@ -284,7 +285,7 @@ def _assembled(df: DataFrame) -> DataFrame:
     return models.binary_label(out.select(*keep, "features"), EVENT_LABEL)
 
 
-def _fit_prepared(family: str, prepared: DataFrame, seed: int, params: dict):
+def fit_prepared(family: str, prepared: DataFrame, seed: int, params: dict):
     """Fit assembler + classifier on rows from ``prepare_training``; return (model, seconds)."""
     pipe = models.classifier_pipeline(assemble_features(EVENT_FEATURES), _estimator(family, seed, params))
     return models.fit_timed(pipe, prepared)
@@ -294,7 +295,7 @@ def _fit_pipeline(family: str, train: DataFrame, seed: int, params: dict):
     """The same for one family only, from rows as they are stored."""
     prepared = models.prepare_training(models.binary_label(train, EVENT_LABEL))
     try:
-        return _fit_prepared(family, prepared, seed, params)
+        return fit_prepared(family, prepared, seed, params)
     finally:
         prepared.unpersist()
 
@@ -306,13 +307,13 @@ def _model_path(spark: SparkSession, data_dir: str, seed: int, family: str, para
 
 def fitted_model(spark: SparkSession, data_dir: str, seed: int, family: str, params: dict):
     """The family's model for ``params`` on the stored training split, fitted once and stored."""
-    train, _ = _train_test(spark, data_dir, seed)
+    train, _ = train_test(spark, data_dir, seed)
     path = _model_path(spark, data_dir, seed, family, params)
     return model_or_fit(spark, path, lambda: _fit_pipeline(family, train, seed, params)[0])
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, seed: int, family: str) -> DataFrame:
-    _, test = _train_test(spark, data_dir, seed)
+    _, test = train_test(spark, data_dir, seed)
     model = fitted_model(spark, data_dir, seed, family, FINAL_PARAMS[family])
     return models.score_binary(model, test, [EVENT_ID, EVENT_LABEL])
 
@@ -359,7 +360,7 @@ def signal_selection_cuts(spark: SparkSession, data_dir: str, seed: int = DEFAUL
         F.try_divide(F.col("signal_kept"), F.col("signal_kept") + F.col("background_kept")).alias("purity"))
 
 
-def _evaluate(scored: dict[str, DataFrame]) -> dict[str, dict]:
+def evaluate(scored: dict[str, DataFrame]) -> dict[str, dict]:
     """Accuracy, hard-label area and ranking area of each model, from one pass per metric kind."""
     union = None
     for name, df in scored.items():
@@ -384,18 +385,18 @@ def signal_rerun_full_fits(spark: SparkSession, data_dir: str, seed: int = DEFAU
     The splits are read back, never redrawn. Each fit is timed and its model
     stored, replacing an earlier one, for the importance and scoring jobs.
     """
-    train, test = _train_test(spark, data_dir, seed)
+    train, test = train_test(spark, data_dir, seed)
     counts = {r["split"]: r["count"] for r in train.unionByName(test).groupBy("split").count().collect()}
     scored, seconds = {}, {}
     prepared = models.prepare_training(models.binary_label(train, EVENT_LABEL))
     for family in FAMILIES:
         params = FINAL_PARAMS[family]
-        model, secs = _fit_prepared(family, prepared, seed, params)
+        model, secs = fit_prepared(family, prepared, seed, params)
         save_model(spark, model, _model_path(spark, data_dir, seed, family, params))
         seconds[family] = secs
         scored[family] = models.score_binary(model, test, [EVENT_ID, EVENT_LABEL])
     prepared.unpersist()
-    ev = _evaluate(scored)
+    ev = evaluate(scored)
     rows = [(f, counts.get("train", 0), counts.get("test", 0), seconds[f], ev[f]["accuracy"],
              ev[f]["hard_label_auc"], ev[f]["roc_auc"]) for f in FAMILIES]
     return _report(spark, rows)
@@ -427,7 +428,7 @@ def signal_top_features(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
 
 def tuning_sample(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     """1% of the training split (never a test row), with folds, assembled features, cached."""
-    train, _ = _train_test(spark, data_dir, seed)
+    train, _ = train_test(spark, data_dir, seed)
     sample = sampling.bernoulli_sample(train, TUNING_FRACTION, seed, salt="tuning_sample")
     sample = sampling.assign_folds(sample, seed, FOLDS)
     return models.prepare_training(_assembled(sample))
@@ -500,10 +501,12 @@ def tuning_grid_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _winners(spark: SparkSession, data_dir: str, seed: int, fit_fresh: bool):
     """Search each family, refit its rank-1 candidate on the whole training split, score test."""
-    train, test = _train_test(spark, data_dir, seed)
+    train, test = train_test(spark, data_dir, seed)
     out = {}
-    for family in FAMILIES:
-        _, results, sample_rows = search(spark, data_dir, seed, family)
+    # The fits of a search are many short jobs, which leave room for those of the others.
+    with ThreadPoolExecutor(len(FAMILIES)) as pool:
+        searches = dict(zip(FAMILIES, pool.map(lambda family: search(spark, data_dir, seed, family), FAMILIES)))
+    for family, (_, results, sample_rows) in searches.items():
         best = tuning.best_candidate(results)
         params = best["candidate"]
         path = _model_path(spark, data_dir, seed, family, params)
@@ -523,7 +526,7 @@ def signal_tune_then_refit(spark: SparkSession, data_dir: str, seed: int = DEFAU
     """Search each family on a 1% training sample, refit the winner on all training rows, test it."""
     train, _, winners = _winners(spark, data_dir, seed, fit_fresh=False)
     train_rows = train.count()
-    ev = _evaluate({f: w["scored"] for f, w in winners.items()})
+    ev = evaluate({f: w["scored"] for f, w in winners.items()})
     rows = [(f, w["best"]["params"], w["sample_rows"], train_rows, w["best"]["mean"], ev[f]["accuracy"])
             for f, w in winners.items()]
     return spark.createDataFrame(
@@ -546,7 +549,7 @@ def signal_classifier_comparison(spark: SparkSession, data_dir: str, seed: int =
     """
     train, test, winners = _winners(spark, data_dir, seed, fit_fresh=True)
     counts = {r["split"]: r["count"] for r in train.unionByName(test).groupBy("split").count().collect()}
-    ev = _evaluate({f: w["scored"] for f, w in winners.items()})
+    ev = evaluate({f: w["scored"] for f, w in winners.items()})
     imp_rows = []
     for family in ("random_forest", "gradient_boosting"):
         imp_rows += models.feature_importances(winners[family]["model"], EVENT_FEATURES, family)
