@@ -186,7 +186,8 @@ def cross_validate(
             raise ValueError(f"fold {f}: no training rows; the sample is too small for {k}-fold search")
         prepare = before.fit(train)
         columns = [learner.getFeaturesCol(), label]
-        folds.append([prepare.transform(part).select(*columns).persist(StorageLevel.MEMORY_AND_DISK) for part in (train, test)])
+        # Every task of a fit carries the plan behind its rows, so that plan ends at a checkpoint.
+        folds.append([prepare.transform(part).select(*columns).checkpoint().persist(StorageLevel.MEMORY_AND_DISK) for part in (train, test)])
 
     def run_forests(fold: int, chain: list[list[int]]) -> list[tuple[int, float | None]]:
         """One forest of the greatest depth and size holds all others of the chain."""
