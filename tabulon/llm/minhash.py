@@ -133,6 +133,57 @@ def link_within(texts: list[bytes], keys: list[bytes], sides: list[int], words:
     return [smallest[find(i)] for i in range(len(keys))]
 
 
+def texts_by_set(table: pa.Table, words: int) -> dict[bytes, tuple[bytes, int]]:
+    """Text and tile of each set in ``table``. An id may stand for several texts; only the one that has the set counts."""
+    held = {}
+    for key, tile, text in zip(*(table.column(c).to_pylist() for c in ("set_key", "tile", "text"))):
+        if key not in held and set_key(next(Shingler(words).sets([text]))) == key:
+            held[key] = (text, tile)
+    return held
+
+
+def tiled(members: DataFrame, tile_docs: int, tile_bytes: int) -> DataFrame:
+    """Adds how many ``tiles`` the group of each member is cut into, and its own ``tile``."""
+    tiles = members.groupBy("group").agg(
+        F.greatest(F.ceil(F.count("*") / tile_docs), F.ceil(F.sum("n_bytes") / tile_bytes)).cast("int").alias("tiles"))
+    return members.join(tiles, "group").withColumn("tile", F.pmod(F.xxhash64("set_key"), F.col("tiles")).cast("int"))
+
+
+def settle_around_hubs(rows: DataFrame, large: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """One round over groups of many tiles: links found, and the members that may have others (with ``shrinks``).
+
+    Each tile is compared within itself and with the hub of its group, so the work grows with
+    the members and not with their pairs. Jaccard distance is a metric: a member that hangs
+    together with the hub needs no further comparison if every member that does not is
+    farther from the hub by more than linked sets can differ.
+    """
+    hubs = large.groupBy("group").agg(F.max_by("set_key", F.struct("reach", "set_key")).alias("hub"))
+    own = F.when(F.col("set_key") == F.col("hub"), F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array("tile"))
+    placed = large.join(hubs, "group").select("group", "hub", "set_key", "first_id", F.explode(own).alias("tile"))
+    texts = rows.join(placed, rows["id"].eqNullSafe(placed["first_id"])).select("group", "hub", "tile", "set_key", "text")
+
+    def measure(table: pa.Table) -> pa.Table:
+        group, hub = table.column("group")[0].as_py(), table.column("hub")[0].as_py()
+        held = texts_by_set(table, words)
+        keys, members = list(held), [text for text, _ in held.values()]
+        roots = link_within(members, keys, [0] * len(keys), words, percent)
+        center = next(Shingler(words).sets([held[hub][0]]))
+        common = [(len(s), len(np.intersect1d(s, center, assume_unique=True))) for s in Shingler(words).sets(members)]
+        return pa.table({
+            "group": pa.array([group] * len(keys), pa.binary()), "a": pa.array(keys, pa.binary()), "b": pa.array(roots, pa.binary()),
+            "is_hub": [key == hub for key in keys], "joined": [root == roots[keys.index(hub)] for root in roots],
+            "distance": [1 - both / (size + len(center) - both) for size, both in common]})
+
+    measured = stored(
+        texts.groupBy("group", "tile").applyInArrow(measure, "group binary, a binary, b binary, is_hub boolean, joined boolean, distance double"), "measured")
+    groups = measured.groupBy("group").agg(F.min(F.when(~F.col("joined"), F.col("distance"))).alias("nearest_other"), F.count("*").alias("members"))
+    may_link = ~F.col("joined") | (F.col("distance") + (1 - percent / 100 + 1e-9) >= F.col("nearest_other"))
+    left = measured.where("not is_hub").join(groups.where("nearest_other is not null"), "group").where(may_link)
+    shrinks = left.groupBy("group").agg((F.count("*") <= 0.75 * F.first("members")).alias("shrinks"))
+    left = left.select(F.col("a").alias("set_key")).join(large.drop("tiles", "tile"), "set_key").join(shrinks, "group")
+    return measured.select("a", "b").where("a != b"), stored(left, "left")
+
+
 def find_near_duplicates(
     docs: DataFrame, percent: int = 85, words: int = 5, id_col: str = "doc_id", text_col: str = "text",
     tile_docs: int = TILE_DOCS, tile_bytes: int = TILE_BYTES,
@@ -148,8 +199,11 @@ def find_near_duplicates(
     2. Representatives that share a band of their signatures meet in a bucket. Each is tied
        to the smallest of its bucket, a star instead of all pairs; what hangs together after
        that is a group of candidates.
-    3. Within a group, full sets are compared. Large groups are cut into tiles, and each pair
-       of tiles is a task of its own, so no task holds a whole group and no link is lost.
+    3. Groups of more than one tile are compared with a hub, round by round, while that settles
+       at least a quarter of their members (see ``settle_around_hubs``).
+    4. Within what is left of a group, full sets are compared. Where that is still more than a
+       tile, each pair of tiles is a task of its own, so no task holds a whole group and no
+       link is lost.
     """
     rows = id_and_text(docs, id_col, text_col)
     signed = stored(sign_documents(rows, words), "signed")
@@ -163,26 +217,35 @@ def find_near_duplicates(
     groups = stored(connected_components(star), "groups")
 
     members = groups.join(sets.drop("bands"), groups["node"] == sets["set_key"]).select("set_key", "first_id", "n_bytes", F.col("component").alias("group"))
-    tiles = members.groupBy("group").agg(
-        F.greatest(F.ceil(F.count("*") / tile_docs), F.ceil(F.sum("n_bytes") / tile_bytes)).cast("int").alias("tiles"))
-    members = members.join(tiles, "group").withColumn("tile", F.pmod(F.xxhash64("set_key"), F.col("tiles")).cast("int"))
+    members = stored(tiled(members, tile_docs, tile_bytes), "members")
+    rest, around_hubs = members.where("tiles = 1"), []
+    large = members.where("tiles > 1")
+    if not large.isEmpty():
+        # The set that most others are tied to is the likeliest centre of its group.
+        reach = star.groupBy(F.col("b").alias("set_key")).agg(F.count("*").alias("reach"))
+        large = stored(large.join(reach, "set_key", "left").fillna(0, ["reach"]), "large")
+    while not large.isEmpty():
+        found, left = settle_around_hubs(rows, large, words, percent)
+        around_hubs.append(found)
+        left = stored(tiled(left, tile_docs, tile_bytes), "left")
+        rest = rest.unionByName(left.where("tiles = 1 or not shrinks").select(rest.columns))
+        large = left.where("tiles > 1 and shrinks").drop("shrinks")
+
     # A tile meets itself and every other tile of its group once.
-    meetings = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+    meetings = rest.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
         "set_key", "first_id", "group", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
     texts = rows.join(meetings, rows["id"].eqNullSafe(meetings["first_id"])).select("group", "low", "high", "tile", "set_key", "text")
 
     def link(table: pa.Table) -> pa.Table:
-        # An id may stand for several texts; only the one that has this set counts.
-        held = {}
-        for key, side, text in zip(*(table.column(c).to_pylist() for c in ("set_key", "tile", "text"))):
-            if key not in held and set_key(next(Shingler(words).sets([text]))) == key:
-                held[key] = (text, side)
+        held = texts_by_set(table, words)
         keys = list(held)
         roots = link_within([t for t, _ in held.values()], keys, [s for _, s in held.values()], words, percent)
         return pa.table({"a": pa.array(keys, pa.binary()), "b": pa.array(roots, pa.binary())})
 
-    links = stored(texts.groupBy("group", "low", "high").applyInArrow(link, "a binary, b binary").where("a != b"), "links")
-    linked = connected_components(links)
+    links = texts.groupBy("group", "low", "high").applyInArrow(link, "a binary, b binary").where("a != b")
+    for found in around_hubs:
+        links = links.union(found)
+    linked = connected_components(stored(links, "links"))
     component = F.coalesce("component", "set_key")
     first = sets.join(linked, sets["set_key"] == linked["node"], "left").select("set_key", "first_id", component.alias("component"))
     first = stored(first, "first")

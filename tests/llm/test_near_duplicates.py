@@ -6,8 +6,9 @@ import re
 import numpy as np
 import pytest
 
+from tabulon.llm import minhash
 from tabulon.llm.components import connected_components
-from tabulon.llm.minhash import OnePermutation, find_near_duplicates, link_within
+from tabulon.llm.minhash import OnePermutation, find_near_duplicates, link_within, settle_around_hubs
 from tabulon.llm.shingles import Shingler, mix
 
 
@@ -88,6 +89,23 @@ def test_links_equal_brute_force(spark, tile_docs):
     assert {r["id"]: r["component_id"] for r in got} == smallest_reachable(pairs, list(range(len(texts))))
 
 
+def test_a_large_group_is_settled_around_its_hub(spark, monkeypatch):
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(200)]
+    texts = [" ".join(w if i != k else f"new{k}" for i, w in enumerate(base)) for k in range(100)]
+    # The last text is linked with the one before it only.
+    texts += [" ".join(base[:-n] + [f"other{i}" for i in range(n)][::-1]) for n in (10, 20)]
+    rng.shuffle(texts)
+    compared = []
+    monkeypatch.setattr(minhash, "settle_around_hubs", lambda rows, large, *rest: compared.append(large.count()) or settle_around_hubs(rows, large, *rest))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = find_near_duplicates(docs, tile_docs=20)
+    sets = [shingle_set(t) for t in texts]
+    pairs = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 85 * len(a | b)]
+    assert {r["id"]: r["component_id"] for r in got.collect()} == smallest_reachable(pairs, list(range(len(texts))))
+    assert compared and compared[0] >= 100
+
+
 def test_repeated_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (2, "g"), (2, "h"), (None, "g")], "doc_id long, text string")
     assert sorted((str(r["id"]), r["component_id"]) for r in find_near_duplicates(docs).collect()) == [("1", 1), ("1", 1), ("2", 2), ("2", 2), ("None", 2)]
