@@ -8,7 +8,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.llm.components import connected_components
@@ -142,20 +142,27 @@ def texts_by_set(table: pa.Table, words: int) -> dict[bytes, tuple[bytes, int]]:
     return held
 
 
+def tiles_of(which: Column, tile_docs: int, tile_bytes: int) -> Column:
+    """Aggregate: the number of tiles that the members for which ``which`` holds fill."""
+    size = F.when(which, F.col("n_bytes"))
+    return F.greatest(F.ceil(F.count(size) / tile_docs), F.ceil(F.coalesce(F.sum(size), F.lit(0)) / tile_bytes)).cast("int")
+
+
 def tiled(members: DataFrame, tile_docs: int, tile_bytes: int) -> DataFrame:
     """Adds how many ``tiles`` the group of each member is cut into, and its own ``tile``."""
-    tiles = members.groupBy("group").agg(
-        F.greatest(F.ceil(F.count("*") / tile_docs), F.ceil(F.sum("n_bytes") / tile_bytes)).cast("int").alias("tiles"))
+    tiles = members.groupBy("group").agg(tiles_of(F.lit(True), tile_docs, tile_bytes).alias("tiles"))
     return members.join(tiles, "group").withColumn("tile", F.pmod(F.xxhash64("set_key"), F.col("tiles")).cast("int"))
 
 
-def settle_around_hubs(rows: DataFrame, large: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """One round over groups of many tiles: links found, and the members that may have others (with ``shrinks``).
+def settle_around_hubs(
+    rows: DataFrame, large: DataFrame, words: int, percent: int, tile_docs: int, tile_bytes: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One round over groups of many tiles: links found, meetings still due, and the members that did not join their hub.
 
-    Each tile is compared within itself and with the hub of its group, so the work grows with
-    the members and not with their pairs. Jaccard distance is a metric: a member that hangs
-    together with the hub needs no further comparison if every member that does not is
-    farther from the hub by more than linked sets can differ.
+    Each tile is compared within itself and with the hub of its group, so this work grows
+    with the members and not with their pairs. Members that hang together with the hub are
+    not compared with each other again. They meet the others only where that can matter:
+    Jaccard distance is a metric, so two linked sets are about equally far from the hub.
     """
     hubs = large.groupBy("group").agg(F.max_by("set_key", F.struct("reach", "set_key")).alias("hub"))
     own = F.when(F.col("set_key") == F.col("hub"), F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array("tile"))
@@ -176,12 +183,24 @@ def settle_around_hubs(rows: DataFrame, large: DataFrame, words: int, percent: i
 
     measured = stored(
         texts.groupBy("group", "tile").applyInArrow(measure, "group binary, a binary, b binary, is_hub boolean, joined boolean, distance double"), "measured")
-    groups = measured.groupBy("group").agg(F.min(F.when(~F.col("joined"), F.col("distance"))).alias("nearest_other"), F.count("*").alias("members"))
-    may_link = ~F.col("joined") | (F.col("distance") + (1 - percent / 100 + 1e-9) >= F.col("nearest_other"))
-    left = measured.where("not is_hub").join(groups.where("nearest_other is not null"), "group").where(may_link)
-    shrinks = left.groupBy("group").agg((F.count("*") <= 0.75 * F.first("members")).alias("shrinks"))
-    left = left.select(F.col("a").alias("set_key")).join(large.drop("tiles", "tile"), "set_key").join(shrinks, "group")
-    return measured.select("a", "b").where("a != b"), stored(left, "left")
+    apart = 1 - percent / 100 + 1e-9
+    spread = measured.groupBy("group").agg(
+        F.min(F.when(~F.col("joined"), F.col("distance"))).alias("nearest_other"), F.max(F.when(F.col("joined"), F.col("distance"))).alias("farthest_joined"),
+        (F.count_if(~F.col("joined")) <= 0.75 * F.count("*")).alias("shrinks"))
+    judged = stored(
+        measured.where("not is_hub").select("group", F.col("a").alias("set_key"), "joined", "distance").join(spread, "group")
+        .join(large.select("set_key", "first_id", "n_bytes", "reach"), "set_key"), "judged")
+
+    due = judged.where(F.when(F.col("joined"), F.col("distance") + apart >= F.col("nearest_other")).otherwise(F.col("distance") - apart <= F.col("farthest_joined")))
+    counts = due.groupBy("group").agg(
+        tiles_of(F.col("joined"), tile_docs, tile_bytes).alias("joined_tiles"), tiles_of(~F.col("joined"), tile_docs, tile_bytes).alias("other_tiles"))
+    own, partners = (F.when(F.col("joined"), F.col(x)).otherwise(F.col(y)) for x, y in (("joined_tiles", "other_tiles"), ("other_tiles", "joined_tiles")))
+    due = due.join(counts.where("joined_tiles > 0 and other_tiles > 0"), "group").withColumn("own", F.pmod(F.xxhash64("set_key"), own).cast("int")).withColumn(
+        "partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    low, high = (F.when(F.col("joined"), F.col(x)).otherwise(F.col(y)) for x, y in (("own", "partner"), ("partner", "own")))
+    meetings = due.select("set_key", "first_id", "group", F.col("joined").cast("int").alias("tile"), low.alias("low"), high.alias("high"))
+    others = judged.where("not joined").select("set_key", "first_id", "n_bytes", "group", "reach", "shrinks")
+    return measured.select("a", "b").where("a != b"), meetings, others
 
 
 def find_near_duplicates(
@@ -199,8 +218,8 @@ def find_near_duplicates(
     2. Representatives that share a band of their signatures meet in a bucket. Each is tied
        to the smallest of its bucket, a star instead of all pairs; what hangs together after
        that is a group of candidates.
-    3. Groups of more than one tile are compared with a hub, round by round, while that settles
-       at least a quarter of their members (see ``settle_around_hubs``).
+    3. Groups of more than one tile are compared with a hub, and what does not join it with the
+       next one, as long as at least a quarter joins (see ``settle_around_hubs``).
     4. Within what is left of a group, full sets are compared. Where that is still more than a
        tile, each pair of tiles is a task of its own, so no task holds a whole group and no
        link is lost.
@@ -218,23 +237,26 @@ def find_near_duplicates(
 
     members = groups.join(sets.drop("bands"), groups["node"] == sets["set_key"]).select("set_key", "first_id", "n_bytes", F.col("component").alias("group"))
     members = stored(tiled(members, tile_docs, tile_bytes), "members")
-    rest, around_hubs = members.where("tiles = 1"), []
+    rest, around_hubs, due = members.where("tiles = 1"), [], []
     large = members.where("tiles > 1")
     if not large.isEmpty():
         # The set that most others are tied to is the likeliest centre of its group.
         reach = star.groupBy(F.col("b").alias("set_key")).agg(F.count("*").alias("reach"))
         large = stored(large.join(reach, "set_key", "left").fillna(0, ["reach"]), "large")
     while not large.isEmpty():
-        found, left = settle_around_hubs(rows, large, words, percent)
+        found, meetings, others = settle_around_hubs(rows, large, words, percent, tile_docs, tile_bytes)
         around_hubs.append(found)
-        left = stored(tiled(left, tile_docs, tile_bytes), "left")
-        rest = rest.unionByName(left.where("tiles = 1 or not shrinks").select(rest.columns))
-        large = left.where("tiles > 1 and shrinks").drop("shrinks")
+        due.append(meetings)
+        others = stored(tiled(others, tile_docs, tile_bytes), "others")
+        rest = rest.unionByName(others.where("tiles = 1 or not shrinks").select(rest.columns))
+        large = others.where("tiles > 1 and shrinks").drop("shrinks")
 
     # A tile meets itself and every other tile of its group once.
     meetings = rest.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "set_key", "first_id", "group", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
-    texts = rows.join(meetings, rows["id"].eqNullSafe(meetings["first_id"])).select("group", "low", "high", "tile", "set_key", "text")
+        "set_key", "first_id", "group", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), F.lit(0).alias("round"))
+    for i, more in enumerate(due, 1):
+        meetings = meetings.unionByName(more.withColumn("round", F.lit(i)))
+    texts = rows.join(meetings, rows["id"].eqNullSafe(meetings["first_id"])).select("round", "group", "low", "high", "tile", "set_key", "text")
 
     def link(table: pa.Table) -> pa.Table:
         held = texts_by_set(table, words)
@@ -242,7 +264,7 @@ def find_near_duplicates(
         roots = link_within([t for t, _ in held.values()], keys, [s for _, s in held.values()], words, percent)
         return pa.table({"a": pa.array(keys, pa.binary()), "b": pa.array(roots, pa.binary())})
 
-    links = texts.groupBy("group", "low", "high").applyInArrow(link, "a binary, b binary").where("a != b")
+    links = texts.groupBy("round", "group", "low", "high").applyInArrow(link, "a binary, b binary").where("a != b")
     for found in around_hubs:
         links = links.union(found)
     linked = connected_components(stored(links, "links"))
