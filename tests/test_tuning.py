@@ -62,3 +62,11 @@ def test_few_training_rows_are_cached_in_one_task(spark):
     rows = models.prepare_training(spark.range(20).withColumn(ROW_KEY, F.xxhash64("id")))
     assert rows.rdd.getNumPartitions() == 1 and rows.count() == 20
     rows.unpersist()
+
+
+def test_training_rows_use_every_core_once(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = models.prepare_training(spark.range(2_000 * cores).withColumn(ROW_KEY, F.xxhash64("id")))
+    assert rows.rdd.getNumPartitions() == cores and rows.count() == 2_000 * cores
+    rows.unpersist()
+    assert [models.training_tasks(n, 12) for n in (0, 2_000, 2_001, 1_700_000, 12_000_001)] == [1, 1, 2, 12, 24]
