@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import ROW_KEY
-from tabulon.operators import models, tuning
+from tabulon.operators import forests, models, tuning
 
 
 def test_shared_boosting_fits_equal_separate_ones(spark):
@@ -70,3 +72,11 @@ def test_training_rows_use_every_core_once(spark):
     assert rows.rdd.getNumPartitions() == cores and rows.count() == 2_000 * cores
     rows.unpersist()
     assert [models.training_tasks(n, 12) for n in (0, 2_000, 2_001, 1_700_000, 12_000_001)] == [1, 1, 2, 12, 24]
+
+
+def test_forest_nodes_travel_compressed():
+    ids = np.arange(10_000)
+    nodes = pa.RecordBatch.from_pydict({"id": ids, "right": ids % 50, "threshold": (ids * 7 % 31) / 3, "rows": (ids % 90).astype(float)})
+    (sent,) = forests._compressed(iter([nodes]))
+    assert sent.nbytes < nodes.nbytes / 3
+    assert pa.ipc.open_stream(sent["part"][0].as_py()).read_all().to_batches() == [nodes]
