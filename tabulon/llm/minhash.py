@@ -20,6 +20,8 @@ from tabulon.llm.shingles import Shingler, mix
 BANDS, ROWS = 25, 5
 TILE_DOCS, TILE_BYTES = 1024, 16 << 20
 MARKS = 1 << 13
+# Of a bitmap for hashed ids: places for each id, so that one in sixteen others passes, and the most it may have (64 MB).
+ID_PLACES, MOST_PLACES = 16, 1 << 29
 
 
 class OnePermutation:
@@ -142,6 +144,22 @@ def texts_by_set(table: pa.Table, words: int) -> dict[bytes, tuple[bytes, int]]:
     return held
 
 
+def likely_needed(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """All ``rows`` whose ``id`` is a ``first_id`` of ``members``, and few others.
+
+    Most documents resemble no other one. A bitmap of hashed ids, which every task gets, drops
+    them before a join has to shuffle their texts.
+    """
+    places = min(MOST_PLACES, ID_PLACES * max(1, members.count()))
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(places))
+    bitmaps = members.select(place("first_id").alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap"))
+    bit = F.bitmap_bit_position(place("id"))
+    byte = F.conv(F.hex(F.substring("bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = rows.withColumn("bucket", F.bitmap_bucket_number(place("id"))).join(F.broadcast(bitmaps), "bucket")
+    return held.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def tiles_of(which: Column, tile_docs: int, tile_bytes: int) -> Column:
     """Aggregate: the number of tiles that the members for which ``which`` holds fill."""
     size = F.when(which, F.col("n_bytes"))
@@ -237,6 +255,7 @@ def find_near_duplicates(
 
     members = groups.join(sets.drop("bands"), groups["node"] == sets["set_key"]).select("set_key", "first_id", "n_bytes", F.col("component").alias("group"))
     members = stored(tiled(members, tile_docs, tile_bytes), "members")
+    rows = likely_needed(rows, members)
     rest, around_hubs, due = members.where("tiles = 1"), [], []
     large = members.where("tiles > 1")
     if not large.isEmpty():

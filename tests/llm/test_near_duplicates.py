@@ -5,10 +5,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabulon.llm import minhash
 from tabulon.llm.components import connected_components
-from tabulon.llm.minhash import OnePermutation, find_near_duplicates, link_within, settle_around_hubs
+from tabulon.llm.minhash import OnePermutation, find_near_duplicates, likely_needed, link_within, settle_around_hubs
 from tabulon.llm.shingles import Shingler, mix
 
 
@@ -110,3 +111,13 @@ def test_repeated_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (2, "g"), (2, "h"), (None, "g")], "doc_id long, text string")
     assert sorted((str(r["id"]), r["component_id"]) for r in find_near_duplicates(docs).collect()) == [("1", 1), ("1", 1), ("2", 2), ("2", 2), ("None", 2)]
     assert find_near_duplicates(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("id_type", ["long", "string"])
+def test_texts_that_resemble_no_other_are_dropped_before_they_are_joined(spark, id_type):
+    rows = spark.range(-20_000, 20_000).select(F.nullif("id", F.lit(0)).cast(id_type).alias("id"), F.lit(b"text").alias("text"))
+    members = rows.where("id is null or id % 10 = 0").select(F.col("id").alias("first_id"))
+    kept = likely_needed(rows, members)
+    assert kept.columns == rows.columns and kept.join(members, kept["id"].eqNullSafe(members["first_id"])).count() == 4_000
+    assert kept.count() < 4_000 + 36_000 / 10
+    assert likely_needed(rows, members.limit(0)).count() == 0
