@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.columns import ROW_KEY
 from tabulon.operators import forests, models, tuning
+from tabulon.plans import signal
 
 
 def test_shared_boosting_fits_equal_separate_ones(spark):
@@ -80,3 +83,16 @@ def test_forest_nodes_travel_compressed():
     (sent,) = forests._compressed(iter([nodes]))
     assert sent.nbytes < nodes.nbytes / 3
     assert pa.ipc.open_stream(sent["part"][0].as_py()).read_all().to_batches() == [nodes]
+
+
+def test_fold_metrics_come_from_searches_that_run_at_once(spark, monkeypatch):
+    together = Barrier(len(signal.FAMILIES), timeout=20)
+
+    def search(spark, data_dir, seed, family):
+        together.wait()
+        return spark.createDataFrame([({"of": family}, [3, 1], [1.0, 0.0])], "params map<string,string>, fold_rows array<long>, folds array<double>")
+
+    monkeypatch.setattr(signal, "stored_splits", lambda *_: None)
+    monkeypatch.setattr(signal, "stored_search", search)
+    found = {(r["grid"], r["params"]["of"], r["fold"], r["rows"], r["accuracy"]) for r in signal.signal_search_fold_metrics(spark, "").collect()}
+    assert found == {(grid, family, *fold) for family, grid in signal.SEARCH_NAMES.items() for fold in ((0, 3, 1.0), (1, 1, 0.0))}
