@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from tabulon.functions.columns import ROW_KEY
 from tabulon.operators import models, sampling, tuning
 from tabulon.operators.features import fit_linear_features
 from tabulon.plans import claims, renewals, signal
@@ -39,6 +40,20 @@ def test_gamma_scores_levels_absent_from_positive_rows(spark):
     assert all(p > 0 for p in preds)
 
 
+def test_forest_rows_lie_by_leaf_within_their_task(spark):
+    # Four bands of x with labels 0, 1, 0, 1; rows of all bands alternate, and each comes twice.
+    rows = [(float(i % 4), float(i % 2), i // 2 * 7919 % 1000) for i in range(400)] * 2
+    df = spark.createDataFrame(rows, f"x double, label double, {ROW_KEY} long")
+    prepared = models.prepare_training(models.binary_label(df)).repartition(2, ROW_KEY)
+    pipe = Pipeline(stages=[VectorAssembler(inputCols=["x"], outputCol="features"), models.random_forest(maxDepth=3)])
+    tasks = lambda part: [[tuple(r) for r in task] for task in part.rdd.glom().collect()]
+    before, after = tasks(prepared), tasks(models.ordered_by_leaf(pipe, prepared, least=1))
+    assert [sorted(task) for task in after] == [sorted(task) for task in before]
+    changes = lambda task: sum(a[0] != b[0] for a, b in zip(task, task[1:]))
+    assert [changes(task) for task in after] == [3, 3] and min(map(changes, before)) > 3
+    assert models.ordered_by_leaf(pipe, prepared) is prepared
+
+
 def test_search_winner_and_best_params(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(400, 2))
